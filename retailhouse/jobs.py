@@ -18,11 +18,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailhouse.operators import analytics, bronze as bronze_ops, kpis, profile
+from retailhouse.operators import analytics, bronze as bronze_ops, identity, kpis, profile
 from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.plans.store import work_root
-from retailhouse.plans.warehouse import GoldBuild, Warehouse
+from retailhouse.plans import reports
+from retailhouse.plans.warehouse import GoldBuild, Warehouse, build_summary
 from retailhouse.sources import csv_files, tables
 
 
@@ -350,3 +351,47 @@ def stage_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_bad_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every bad CSV record with its reason."""
     return csv_files.bad_csv_records(tables.csv_lines(spark, source_dir))
+
+
+# --- approximate aggregates and identity ----------------------------------------
+
+
+def approx_monthly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return analytics.approx_monthly_distinct_orders(s.fact_sales, s.dim_date)
+
+
+def approx_segment_sale_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return analytics.approx_segment_sale_quantiles(s.fact_sales, s.dim_customer)
+
+
+def product_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids grouped into components linked by shared product names."""
+    return identity.product_identity_clusters(warehouse_tables(spark, source_dir).silver)
+
+
+# --- end-to-end runs ------------------------------------------------------------------
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the gold tables after applying every load and rebuilding silver and gold."""
+    return star_ops.gold_row_counts(_star(spark, source_dir))
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the newest gold build and whether it passed the constraint gate."""
+    return build_summary(warehouse_tables(spark, source_dir).gold)
+
+
+def report_suite_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all 22 KPI and analytic reports from one star, each to its own folder."""
+    t = warehouse_tables(spark, source_dir)
+    out = f"{t.warehouse.root}/reports"
+    return reports.publish_reports(
+        spark,
+        t.star,
+        tables.period_requests(spark, source_dir),
+        tables.top_n_requests(spark, source_dir),
+        out,
+    )

@@ -428,3 +428,43 @@ def report_reconciliation(fact: DataFrame, reports: dict[str, DataFrame], dated:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("Agrees", F.col("ReportSales").eqNullSafe(F.col("ExpectedSales")))
+
+
+# --- approximate aggregates -------------------------------------------------------
+
+
+def approx_monthly_distinct_orders(fact: DataFrame, dates: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct orders per month with a HyperLogLog++ sketch.
+
+    The sketch is merged across tasks in constant memory per month, so it
+    costs the same whatever the number of orders. With ``rsd=0.01`` the
+    standard error is 1%, far inside a 5% tolerance; the set of months is exact.
+    """
+    return (
+        kpis._dated_facts(fact, dates, "YearNumber", "MonthNumber")
+        .groupBy("YearNumber", "MonthNumber")
+        .agg(F.approx_count_distinct("OrderID", rsd).cast("double").alias("ApproxOrderCount"))
+    )
+
+
+def approx_segment_sale_quantiles(
+    fact: DataFrame, customers: DataFrame, accuracy: int = 100000
+) -> DataFrame:
+    """Estimated median and 90th percentile of line sales per segment.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per segment whose
+    rank error is at most 1/accuracy; the exact line count rides along.
+    """
+    sales = F.col("Sales").cast("double")
+    q = F.percentile_approx(sales, [0.5, 0.9], accuracy)
+    return (
+        _with(fact, customers, "CustomerKey", "Segment")
+        .groupBy("Segment")
+        .agg(F.count("Sales").alias("Lines"), q.alias("q"))
+        .select(
+            "Segment",
+            "Lines",
+            F.col("q").getItem(0).alias("MedianSales"),
+            F.col("q").getItem(1).alias("P90Sales"),
+        )
+    )

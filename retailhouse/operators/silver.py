@@ -24,6 +24,16 @@ from retailhouse.functions import (
 from retailhouse.operators.bronze import latest_records
 from retailhouse.schemas import FRACTION, MONEY, SILVER_COLUMNS, SILVER_NAMES
 
+SILVER_SCHEMA = (
+    "LoadId bigint, LineNo bigint, RowID bigint, OrderID string, OrderDate date, "
+    "ShipDate date, ShipMode string, CustomerID string, CustomerName string, "
+    "Segment string, Country string, City string, State string, PostalCode string, "
+    "Region string, ProductID string, Category string, SubCategory string, "
+    "ProductName string, CanonicalProductName string, Sales decimal(18,4), "
+    "Quantity int, Discount decimal(5,2), Profit decimal(18,4), "
+    "HasInvalidValue boolean, HasNameMismatch boolean"
+)
+
 _TEXT_FIELDS = [
     "order_id", "ship_mode", "customer_id", "customer_name", "segment",
     "country", "city", "state", "postal_code", "region", "product_id",
@@ -95,6 +105,14 @@ def invalid_value_rules() -> list[tuple[str, object]]:
     ]
 
 
+def invalid_flag():
+    """HasInvalidValue of a typed row: a validity rule holds, or the row id is null."""
+    invalid = F.col("RowID").isNull()
+    for _, rule in invalid_value_rules():
+        invalid = invalid | _holds(rule)
+    return invalid
+
+
 def flag_quality(typed: DataFrame, names: DataFrame) -> DataFrame:
     """Attach the canonical name and the two never-null quality flags.
 
@@ -103,9 +121,7 @@ def flag_quality(typed: DataFrame, names: DataFrame) -> DataFrame:
     or the row id is null.
     """
     joined = typed.join(names, "ProductID", "left")
-    invalid = F.col("RowID").isNull()
-    for _, rule in invalid_value_rules():
-        invalid = invalid | _holds(rule)
+    invalid = invalid_flag()
     mismatch = _holds(F.col("ProductName") != F.col("CanonicalProductName"))
     return joined.select(
         *[c for c in SILVER_COLUMNS if c not in ("HasInvalidValue", "HasNameMismatch")],
