@@ -39,19 +39,24 @@ class Manifest:
     """An append-only log of commits, stored as a Parquet table.
 
     Each commit appends one small file holding the rows given. ``read``
-    returns every committed row; a crashed commit leaves no row.
+    returns every committed row; a crashed commit leaves no row. A table has
+    one writer at a time, so the writer keeps the rows it has read and
+    committed in memory instead of listing the folder again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._cached: list | None = None
 
     def commit(self, rows: list[tuple]) -> None:
-        df = self.spark.createDataFrame(rows, self.schema).withColumn(
-            "committed_at", F.current_timestamp()
-        )
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        full = [tuple(r) + (now,) for r in rows]
+        df = self.spark.createDataFrame(full, f"{self.schema}, committed_at timestamp")
         df.coalesce(1).write.mode("append").parquet(self.path)
+        if self._cached is not None:
+            self._cached.extend(df.collect())
 
     def read(self) -> DataFrame:
         schema = f"{self.schema}, committed_at timestamp"
@@ -64,4 +69,6 @@ class Manifest:
 
     def rows(self) -> list:
         """All committed rows, oldest first (manifests are small by design)."""
-        return self.read().orderBy("committed_at").collect()
+        if self._cached is None:
+            self._cached = self.read().orderBy("committed_at").collect()
+        return list(self._cached)

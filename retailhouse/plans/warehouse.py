@@ -77,11 +77,12 @@ class Warehouse:
         applied = self.bronze_loads.rows()
         done = {r.load_id for r in applied}
         newest = max(done) if done else None
-        pending_ids = [
-            r.load_id
-            for r in order_lines.select("load_id").distinct().orderBy("load_id").collect()
-            if r.load_id not in done
-        ]
+        # One pass over the input gives every load id with its size and time.
+        arrived = order_lines.groupBy("load_id").agg(
+            F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("at")
+        ).collect()
+        received = sorted((r for r in arrived if r.load_id not in done), key=lambda r: r.load_id)
+        pending_ids = [r.load_id for r in received]
         if not pending_ids:
             return []
         if newest is not None and min(pending_ids) < newest:
@@ -95,10 +96,10 @@ class Warehouse:
         path = f"{self.root}/bronze/{batch}"
         landed.sortWithinPartitions("load_id", "line_no").write.parquet(path)
         written = self.spark.read.schema(BRONZE_SCHEMA).parquet(path)
-        appended = {r.load_id: r.n for r in written.groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        received = pending.groupBy("load_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("at")
-        ).collect()
+        appended = {
+            r.load_id: r.n
+            for r in written.groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
         self.bronze_loads.commit(
             [(r.load_id, batch, r.at, r.n, appended.get(r.load_id, 0)) for r in received]
         )
