@@ -22,7 +22,7 @@ from retailhouse.operators import analytics, bronze as bronze_ops, identity, kpi
 from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.plans.store import work_root
-from retailhouse.plans import reports
+from retailhouse.plans import reports, staging
 from retailhouse.plans.warehouse import GoldBuild, Warehouse, build_summary
 from retailhouse.sources import csv_files, tables
 
@@ -100,7 +100,8 @@ def silver_sales_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_ops.quality_report(warehouse_tables(spark, source_dir).silver)
+    """The quality counts written with the silver build."""
+    return warehouse_tables(spark, source_dir).warehouse.quality_report()
 
 
 def invalid_value_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ def invalid_value_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_ops.silver_dropped_records(warehouse_tables(spark, source_dir).bronze)
+    """The quarantine table of bronze records that never reached silver."""
+    return warehouse_tables(spark, source_dir).warehouse.dropped_records()
 
 
 def product_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,14 +345,24 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- CSV staging ----------------------------------------------------------------
 
 
+def _staging_root(spark: SparkSession, source_dir: str) -> str:
+    return f"{work_root(spark)}/retailhouse/{_source_key(source_dir)}/staging"
+
+
 def stage_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records of the CSV files that hold no bad record, as 21 text fields."""
-    return csv_files.stage_csv_strict(tables.csv_lines(spark, source_dir))
+    """Records of the CSV files that hold no bad record; rejected files are reported beside them."""
+    staged, _ = staging.stage_strict(
+        spark, tables.csv_lines(spark, source_dir), f"{_staging_root(spark, source_dir)}/strict"
+    )
+    return staged
 
 
 def csv_bad_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every bad CSV record with its reason."""
-    return csv_files.bad_csv_records(tables.csv_lines(spark, source_dir))
+    """Every bad CSV record with its reason; the good records of every file are staged beside them."""
+    _, quarantine = staging.stage_tolerant(
+        spark, tables.csv_lines(spark, source_dir), f"{_staging_root(spark, source_dir)}/tolerant"
+    )
+    return quarantine
 
 
 # --- approximate aggregates and identity ----------------------------------------

@@ -4,7 +4,9 @@ Layout under a root folder (all writes follow :mod:`retailhouse.plans.store`):
 
 - ``bronze/<batch>``: records appended by one apply of pending loads;
   ``_manifests/bronze_loads`` records each applied load, its batch and counts.
-- ``silver/<build>``: a full silver rebuild; ``_manifests/silver_builds``.
+- ``silver/<build>``: a full silver rebuild, with its quality report in
+  ``silver_quality/<build>`` and the bronze records it left out in
+  ``silver_quarantine/<build>``; ``_manifests/silver_builds``.
 - ``gold/<build>/<table>``: the six star tables and ``_checks``;
   ``_manifests/gold_builds`` records each build, its violations and whether
   it was published. Readers of published gold take the newest published build.
@@ -128,10 +130,28 @@ class Warehouse:
         if latest is not None and latest.through_load == through and not force:
             return latest.build_id
         build = new_id()
-        silver_ops.silver_sales(self.bronze()).write.parquet(self.silver_path(build))
+        bronze = self.bronze()
+        silver_ops.silver_sales(bronze).write.parquet(self.silver_path(build))
+        written = self.spark.read.parquet(self.silver_path(build))
+        silver_ops.quality_report(written).write.parquet(f"{self.root}/silver_quality/{build}")
+        silver_ops.silver_dropped_records(bronze).write.parquet(f"{self.root}/silver_quarantine/{build}")
         self.silver_builds.commit([(build, through)])
         return build
 
+    def quality_report(self) -> DataFrame | None:
+        """The quality counts written with the newest silver build."""
+        latest = self._latest(self.silver_builds)
+        if latest is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/silver_quality/{latest.build_id}")
+
+    def dropped_records(self) -> DataFrame | None:
+        """The bronze records the newest silver build left out, with the reason."""
+        latest = self._latest(self.silver_builds)
+        if latest is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/silver_quarantine/{latest.build_id}")
+
     # --- gold --------------------------------------------------------------
 
     def _gold_tables(self, build_id: str) -> star_ops.Star:
