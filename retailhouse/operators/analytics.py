@@ -22,6 +22,37 @@ def _with(fact: DataFrame, dim: DataFrame, key: str, *attrs: str) -> DataFrame:
     return fact.join(dim.select(key, *attrs), key, "inner")
 
 
+_MONEY_SUM = "decimal(28,4)"
+
+
+def _key_totals(fact: DataFrame, dim: DataFrame, key: str, *attrs: str) -> DataFrame:
+    """Fact totals per dimension key, joined to the dimension's attributes.
+
+    Sums and counts are combined per key before the join, so the join reads
+    one row per key instead of one per order line, whatever the size of the
+    dimension; grouping the result by an attribute gives the same exact
+    totals as grouping the order lines.
+    """
+    per_key = fact.groupBy(key).agg(
+        F.sum("Sales").alias("_sales"),
+        F.count("Sales").alias("_n_sales"),
+        F.sum("Profit").alias("_profit"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("Discount").alias("_discount"),
+        F.count("Discount").alias("_n_discount"),
+    )
+    return per_key.join(dim.select(key, *attrs), key, "inner")
+
+
+def _total(col: str):
+    return F.sum(col).cast(_MONEY_SUM)
+
+
+def _mean_of(total: str, count: str):
+    n = F.sum(count)
+    return F.when(n > 0, F.sum(total).cast("double") / n.cast("double"))
+
+
 def _above_mean(totals: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` exceeds the mean of its non-null values, compared exactly."""
     total = totals.agg(F.sum(col)).scalar()
@@ -46,9 +77,9 @@ def category_profit_health(fact: DataFrame, products: DataFrame, low_margin: flo
     Zero or null sales and a null profit fall through to 'Healthy margin'.
     """
     totals = (
-        _with(fact, products, "ProductKey", "Category")
+        _key_totals(fact, products, "ProductKey", "Category")
         .groupBy("Category")
-        .agg(F.sum("Sales").alias("TotalSales"), F.sum("Profit").alias("TotalProfit"))
+        .agg(_total("_sales").alias("TotalSales"), _total("_profit").alias("TotalProfit"))
     )
     low = _ratio_below(F.col("TotalProfit"), F.col("TotalSales"), Decimal(str(low_margin)))
     label = (
@@ -64,9 +95,9 @@ def category_profit_health(fact: DataFrame, products: DataFrame, low_margin: flo
 def worst_subcategories(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """The n sub-categories with the lowest total profit, losing money or not."""
     return (
-        _with(fact, products, "ProductKey", "SubCategory")
+        _key_totals(fact, products, "ProductKey", "SubCategory")
         .groupBy("SubCategory")
-        .agg(F.sum("Profit").alias("TotalProfit"))
+        .agg(_total("_profit").alias("TotalProfit"))
         .orderBy(F.asc_nulls_first("TotalProfit"), F.asc_nulls_first("SubCategory"))
         .limit(n)
     )
@@ -75,18 +106,21 @@ def worst_subcategories(fact: DataFrame, products: DataFrame, n: int = 5) -> Dat
 def segment_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean sale per order line and total profit per customer segment."""
     return (
-        _with(fact, customers, "CustomerKey", "Segment")
+        _key_totals(fact, customers, "CustomerKey", "Segment")
         .groupBy("Segment")
-        .agg(mean(F.col("Sales")).alias("AvgSalePerTransaction"), F.sum("Profit").alias("TotalProfit"))
+        .agg(
+            _mean_of("_sales", "_n_sales").alias("AvgSalePerTransaction"),
+            _total("_profit").alias("TotalProfit"),
+        )
         .orderBy(F.desc_nulls_last("TotalProfit"), F.asc_nulls_first("Segment"))
     )
 
 
 def _state_totals(fact: DataFrame, locations: DataFrame) -> DataFrame:
     return (
-        _with(fact, locations, "LocationKey", "State")
+        _key_totals(fact, locations, "LocationKey", "State")
         .groupBy("State")
-        .agg(F.sum("Sales").alias("TotalSales"), F.sum("Profit").alias("TotalProfit"))
+        .agg(_total("_sales").alias("TotalSales"), _total("_profit").alias("TotalProfit"))
     )
 
 
@@ -114,9 +148,9 @@ def above_average_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     total = per_key.agg(F.sum("KeySales")).scalar()
     count = per_key.agg(F.count("KeySales")).scalar()
     per_name = (
-        _with(fact, products, "ProductKey", "ProductName")
+        _key_totals(fact, products, "ProductKey", "ProductName")
         .groupBy("ProductName")
-        .agg(F.sum("Sales").alias("TotalSales"))
+        .agg(_total("_sales").alias("TotalSales"))
     )
     return per_name.where(F.col("TotalSales") * count > total).orderBy(
         F.desc_nulls_last("TotalSales"), F.asc_nulls_first("ProductName")
@@ -126,9 +160,9 @@ def above_average_products(fact: DataFrame, products: DataFrame) -> DataFrame:
 def above_average_categories(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Categories whose profit exceeds the mean of the category totals."""
     totals = (
-        _with(fact, products, "ProductKey", "Category")
+        _key_totals(fact, products, "ProductKey", "Category")
         .groupBy("Category")
-        .agg(F.sum("Profit").alias("TotalProfit"))
+        .agg(_total("_profit").alias("TotalProfit"))
     )
     return _above_mean(totals, "TotalProfit").orderBy(
         F.desc_nulls_last("TotalProfit"), F.asc_nulls_first("Category")
@@ -137,9 +171,9 @@ def above_average_categories(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def _name_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
     return (
-        _with(fact, products, "ProductKey", "Category", "ProductName")
+        _key_totals(fact, products, "ProductKey", "Category", "ProductName")
         .groupBy("Category", "ProductName")
-        .agg(F.sum("Sales").alias("TotalSales"), F.sum("Profit").alias("TotalProfit"))
+        .agg(_total("_sales").alias("TotalSales"), _total("_profit").alias("TotalProfit"))
     )
 
 
@@ -244,9 +278,9 @@ def heavy_discount_loss(fact: DataFrame, min_discount: float = 0.50) -> DataFram
 def above_average_segments(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Segments whose profit exceeds the mean of the segment totals, with that mean."""
     totals = (
-        _with(fact, customers, "CustomerKey", "Segment")
+        _key_totals(fact, customers, "CustomerKey", "Segment")
         .groupBy("Segment")
-        .agg(F.sum("Profit").alias("TotalProfit"))
+        .agg(_total("_profit").alias("TotalProfit"))
     )
     total = totals.agg(F.sum("TotalProfit")).scalar()
     count = totals.agg(F.count("TotalProfit")).scalar()
@@ -335,12 +369,12 @@ def above_average_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def ship_mode_performance(fact: DataFrame, ship_modes: DataFrame) -> DataFrame:
     """Order lines, mean discount and total profit per ship mode."""
     return (
-        _with(fact, ship_modes, "ShipModeKey", "ShipMode")
+        _key_totals(fact, ship_modes, "ShipModeKey", "ShipMode")
         .groupBy("ShipMode")
         .agg(
-            F.count(F.lit(1)).alias("LineCount"),
-            mean(F.col("Discount")).alias("AvgDiscount"),
-            F.sum("Profit").alias("TotalProfit"),
+            F.sum("_lines").alias("LineCount"),
+            _mean_of("_discount", "_n_discount").alias("AvgDiscount"),
+            _total("_profit").alias("TotalProfit"),
         )
         .orderBy(F.desc_nulls_last("TotalProfit"), F.asc("ShipMode"))
     )
