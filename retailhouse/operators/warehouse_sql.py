@@ -379,7 +379,7 @@ SELECT Report, CAST(s AS {_MONEY}) AS ReportSales,
 FROM r, e"""
 
 # Query name -> SELECT over the chain's CTEs.
-REFERENCE_QUERIES = {
+SQL_QUERIES = {
     "bronze_append": BRONZE_APPEND,
     "bronze_latest_records": BRONZE_LATEST_RECORDS,
     "clean_types": CLEAN_TYPES,
@@ -432,12 +432,12 @@ REFERENCE_QUERIES = {
 }
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The full DuckDB statement of a query: the shared chain, then its SELECT.
 
     A query with CTEs of its own continues the chain's WITH list.
     """
-    body = REFERENCE_QUERIES[name].lstrip()
+    body = SQL_QUERIES[name].lstrip()
     if body.upper().startswith("WITH "):
         body = ",\n" + body[5:]
     return f"{WAREHOUSE_CHAIN}\n{body}"

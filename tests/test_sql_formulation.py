@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from retailhouse import jobs
-from retailhouse.operators.warehouse_sql import REFERENCE_QUERIES, reference_sql
+from retailhouse.operators.warehouse_sql import SQL_QUERIES, duckdb_statement
 from tests.compare import assert_same_rows
 
 SOURCE_TABLES = ["order_lines", "csv_lines", "period_requests", "top_n_requests"]
@@ -20,7 +20,7 @@ ORDERED = {
     "top_customers_by_sales", "ship_mode_performance", "state_sales_gap",
 }
 
-NAMES = sorted(n for n in REFERENCE_QUERIES if hasattr(jobs, n))
+NAMES = sorted(n for n in SQL_QUERIES if hasattr(jobs, n))
 
 
 def _duckdb(folder):
@@ -32,9 +32,9 @@ def _duckdb(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_statement(spark, data_dir, folder, name):
     source = str(data_dir / folder)
     actual = getattr(jobs, name)(spark, source).collect()
     con = _duckdb(source)
-    expected = con.execute(reference_sql(name)).fetchall()
+    expected = con.execute(duckdb_statement(name)).fetchall()
     assert_same_rows(actual, expected, ordered=name in ORDERED)
