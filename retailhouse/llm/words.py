@@ -70,26 +70,33 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[: bounds[-1]], bounds
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, bounds): the words of text i are hashes[bounds[i]:bounds[i + 1]], in order."""
-    raw, bounds = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
+def run_starts(raw: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Where each run of bytes that are ``inside`` begins; no run reaches over the end of a text."""
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = _IS_WORD[raw]
+        return np.zeros(0, np.int64)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    starts_text = np.zeros(len(raw) + 1, bool)
-    starts_text[bounds] = True
-    first |= inside & starts_text[:-1]
-    starts = np.flatnonzero(first)
+    begins = np.zeros(len(raw) + 1, bool)
+    begins[bounds] = True
+    return np.flatnonzero(first | (inside & begins[:-1]))
+
+
+def run_hashes(raw: np.ndarray, inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each run, equal for equal runs wherever they stand."""
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return np.zeros(0, np.uint64)
     with np.errstate(over="ignore"):
         terms = (raw.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(raw))[: len(raw)]
         terms[~inside] = 0
-        sums = np.add.reduceat(terms, starts)
-        hashes = mix(sums * _power(_BASE_INVERSE, len(raw))[starts])
-    return hashes, np.searchsorted(starts, bounds).astype(np.int64)
+        return mix(np.add.reduceat(terms, starts) * _power(_BASE_INVERSE, len(raw))[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, bounds): the words of text i are hashes[bounds[i]:bounds[i + 1]], in order."""
+    raw, bounds = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
+    inside = _IS_WORD[raw]
+    starts = run_starts(raw, bounds, inside)
+    return run_hashes(raw, inside, starts), np.searchsorted(starts, bounds).astype(np.int64)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
