@@ -107,7 +107,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(packed, pa.binary())], names=["node", "cells"])
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def jaccard_similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, similarity) of rows (a, b, and the sorted region hashes of both)."""
     for batch in batches:
         scores = []
         for x, y in zip(batch.column(2), batch.column(3), strict=True):
@@ -142,7 +143,7 @@ def near_duplicate_groups(
         right = cells.select(F.col("node").alias("b"), F.col("cells").alias("b_cells"))
         return (
             pairs.join(left, "a").join(right, "b").select("a", "b", "a_cells", "b_cells")
-            .mapInArrow(_similarities, "a long, b long, similarity double").where(F.col("similarity") >= similarity).select("a", "b")
+            .mapInArrow(jaccard_similarities, "a long, b long, similarity double").where(F.col("similarity") >= similarity).select("a", "b")
         )
 
     labels, links = similar_groups(members, BIT_RADIUS, verified)
