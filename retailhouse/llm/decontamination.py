@@ -2,7 +2,7 @@
 
 Documents are compared with an item in windows of the item's length. The SimHash
 fingerprint of a window is looked up among those of the items by blocks: two
-64-bit fingerprints that differ in at most RADIUS bits agree in at least one of
+fingerprints that differ in at most RADIUS bits agree in at least one of
 RADIUS + 1 blocks, so the lookup misses none within the radius. Candidates are
 verified by the exact similarity of their five-word shingles, weighted with their
 length in characters.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailhouse.llm.simhash import near_bits, same_block, simhash
+from retailhouse.llm.simhash import block_keys, near_bits, with_simhash
 from retailhouse.llm.scratch import written
 
 SHINGLE_WORDS = 5
@@ -55,7 +55,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     """
     items = written(
         benchmark.select("item_id", normal_words(F.col("text")).alias("item")).where(F.size("item") >= SHINGLE_WORDS).distinct()
-        .withColumn("item_bits", simhash(F.col("item"))), "items")
+        .withColumn("item_no", F.monotonically_increasing_id()), "items")
     starts = F.explode(F.sequence(F.lit(0), F.size("item") - SHINGLE_WORDS)).alias("item_at")
     seeds = (
         items.select(F.size("item").alias("n"), "item", starts)
@@ -72,14 +72,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         .withColumn("start", F.greatest(F.lit(0), F.col("at") - F.col("item_at")))
         .select("doc", "start", "n", F.slice("words", F.col("start") + 1, F.col("n")).alias("window"))
     )
-    windows = written(shared.distinct(), "windows").withColumn("bits", simhash(F.col("window")))
+    windows = written(shared.distinct().withColumn("window_no", F.monotonically_increasing_id()), "windows")
 
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(RADIUS))).alias("block")
-    left = windows.select("*", blocks).withColumn("value", same_block(F.col("bits"), F.col("block"), RADIUS))
-    right = items.select("*", F.size("item").alias("n"), blocks).withColumn("value", same_block(F.col("item_bits"), F.col("block"), RADIUS))
+    left = with_simhash(windows, ["window_no", "n"], "window").withColumn("key", F.explode(block_keys(F.col("bits"), RADIUS)))
+    right = with_simhash(items.withColumn("n", F.size("item")), ["item_no", "n"], "item").select(
+        "item_no", "n", F.col("bits").alias("item_bits"), F.explode(block_keys(F.col("bits"), RADIUS)).alias("key"))
+    candidates = left.join(right, ["n", "key"]).where(near_bits(F.col("bits"), F.col("item_bits"), RADIUS)).select("window_no", "item_no").distinct()
     found = (
-        left.join(right, ["n", "block", "value"]).where(near_bits(F.col("bits"), F.col("item_bits"), RADIUS))
-        .select("doc", "start", "n", "item_id", "window", "item").distinct()
+        candidates.join(windows, "window_no").join(items, "item_no")
         .withColumn("a", _shingles(F.col("window"))).withColumn("b", _shingles(F.col("item")))
         .withColumn("similarity", _weight(F.array_intersect("a", "b")) / _weight(F.array_union("a", "b")))
         .where(F.col("similarity") >= similarity)

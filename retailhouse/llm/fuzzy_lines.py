@@ -2,22 +2,19 @@
 
 Lines are compared in a normal form: lower case, with everything but letters and
 digits as a single space. Each gets a SimHash fingerprint of its words. Two lines
-whose fingerprints differ in at most RADIUS bits agree in one of RADIUS + 1 blocks;
-lines that agree in a block and are of similar length are candidates, and their edit
-similarity decides. One occurrence of each connected group is kept. All of it is
+whose fingerprints differ in at most RADIUS bits agree in two of RADIUS + 2 blocks;
+lines that agree in two blocks are candidates, and their edit similarity decides. One occurrence of each connected group is kept. All of it is
 DataFrame operations.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.llm.links import similar_groups
 from retailhouse.llm.scratch import written
-from retailhouse.llm.simhash import same_block, simhash
+from retailhouse.llm.simhash import block_keys, with_simhash
 
 RADIUS = 3
 SIMILARITY = 0.9
@@ -27,16 +24,6 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _length_classes(length: Column, similarity: float) -> Column:
-    """Two classes for each length; lines of the similarity share at least one.
-
-    Lengths differ by a factor of ``similarity`` at most, and a class spans twice that
-    factor, with another row of classes shifted by half a span.
-    """
-    place = F.log(length.cast("double")) / (2 * -math.log(similarity) + 1e-9)
-    return F.array(F.floor(place) * 2, F.floor(place + 0.5) * 2 + 1)
-
-
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, line_no, group_id, copies, kept), one row for each line that has an equal or similar one anywhere.
 
@@ -47,19 +34,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     adds occurrences.
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select("doc_id", "line_no", normal_line(F.col("line")).alias("line")).where("line <> ''")
-    seen = written(
-        lines.select(
-            "doc_id", "line_no", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"),
-            F.length("line").alias("n"), simhash(F.split("line", " ")).alias("bits")), "lines")
+    lines = texts.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), normal_line)).alias("line_no", "line")).where("line <> ''")
+    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), F.split("line", " ").alias("words"))
+    seen = written(with_simhash(keyed, ["doc_id", "line_no", "k1", "k2"], "words"), "lines")
     contents = written(
-        seen.groupBy("k1", "k2").agg(F.min("bits").alias("bits"), F.min("n").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"), F.count(F.lit(1)).alias("copies"))
+        seen.groupBy("k1", "k2").agg(F.min("bits").alias("bits"), F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()), "contents")
-    keys = F.explode(F.sequence(F.lit(0), F.lit(RADIUS))).alias("block")
-    members = (
-        contents.select("node", "bits", "n", keys).select("node", "bits", "block", same_block(F.col("bits"), F.col("block"), RADIUS).alias("value"), F.explode(_length_classes(F.col("n"), similarity)).alias("span"))
-        .select(F.xxhash64("block", "value", "span").alias("bucket"), "node", "bits")
-    )
+    members = contents.select("node", "bits", F.explode(block_keys(F.col("bits"), RADIUS, equal=2)).alias("bucket"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -1,47 +1,36 @@
-"""SimHash fingerprints of word lists as DataFrame expressions.
+"""SimHash fingerprints of word lists, by DataFrame operations.
 
-Four 16-bit counters share a long, so one addition counts four of the 64 bits.
-Lists are counted in runs that cannot overflow a counter.
+A fingerprint has 63 bits. Bit k is set if more than half of the words' hashes have
+it. Three 21-bit counters share a long, so 21 sums count all bits, and they are
+combined on each task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LANES = 0x0001000100010001
-_RUN = 65535
+_LANE, _ONES = 21, 1 | 1 << 21 | 1 << 42
 
 
-def simhash(words: Column) -> Column:
-    """64 bits as a long: bit k is set if more than half of the words' hashes have it. An empty list gives 0.
+def with_simhash(rows: DataFrame, keys: list[str], words: str) -> DataFrame:
+    """(keys, bits) for each distinct value of ``keys``, whose rows' ``words`` count together.
 
-    Of lists with more than 65,535 words, every run of that length is counted and
-    the runs' majorities decide in turn.
+    Rows without words are left out. Lists of a million words or more, which the counters
+    cannot hold, get a hash of what was counted: equal lists still have equal fingerprints.
     """
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    runs = F.transform(
-        F.sequence(F.lit(0), F.floor((F.greatest(F.size(words), F.lit(1)) - 1) / _RUN).cast("int")),
-        lambda i: _majority(F.slice(hashes, i * _RUN + 1, _RUN)))
-    return F.when(F.size(words) <= _RUN, _majority(hashes)).otherwise(_majority(runs))
-
-
-def _majority(hashes: Column) -> Column:
-    zero = F.struct(*(F.lit(0).cast("long").alias(f"c{i}") for i in range(16)))
-    counts = F.aggregate(
-        hashes, zero,
-        lambda acc, h: F.struct(*((acc[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_LANES))).alias(f"c{i}") for i in range(16))),
-        lambda acc: F.array(*(acc[f"c{i}"] for i in range(16))))
-
-    def gathered(acc: Column, pair: Column) -> Column:
-        for lane in range(4):  # the counter of bit i + 16 * lane lies in this lane of long i
-            count = F.shiftrightunsigned(pair["c"], 16 * lane).bitwiseAND(F.lit(65535))
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), pair["i"] + 16 * lane)
-            acc = acc.bitwiseOR(F.when(count * 2 > F.size(hashes), bit).otherwise(F.lit(0).cast("long")))
-        return acc
-
-    numbered = F.transform(counts, lambda c, i: F.struct(c.alias("c"), i.alias("i")))
-    return F.aggregate(numbered, F.lit(0).cast("long"), gathered)
+    hashed = rows.select(*keys, F.explode(words).alias("_word")).select(*keys, F.xxhash64("_word").alias("_hash"))
+    sums = (F.try_sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(_ONES))).alias(f"_c{i}") for i in range(_LANE))
+    counts = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums)
+    # with this added, a counter reaches the top bit of its lane if it is more than half of _n
+    top = 1 << (_LANE - 1)
+    counts = counts.withColumn("_fill", F.when(F.col("_n") < top, (F.lit(top) - 1 - F.floor(F.col("_n") / 2)) * F.lit(_ONES)))
+    bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"_c{i}") + F.col("_fill"), _LANE - 1).bitwiseAND(F.lit(_ONES)), i) for i in range(_LANE)]
+    counted = F.xxhash64(*(f"_c{i}" for i in range(_LANE)))
+    return counts.select(*keys, F.when(F.col("_fill").isNotNull(), reduce(Column.bitwiseOR, bits)).otherwise(counted).alias("bits"))
 
 
 def near_bits(a: Column, b: Column, radius: int) -> Column:
@@ -49,8 +38,13 @@ def near_bits(a: Column, b: Column, radius: int) -> Column:
     return F.bit_count(a.bitwiseXOR(b)) <= radius
 
 
-def same_block(bits: Column, block: Column, radius: int) -> Column:
-    """Block ``block`` of ``radius`` + 1 blocks of a fingerprint: within the radius, one of them at least is equal."""
-    width = 64 // (radius + 1)
-    shifted = F.call_function("shiftrightunsigned", bits, block * width)
-    return F.when(block < radius, shifted.bitwiseAND(F.lit((1 << width) - 1))).otherwise(shifted)
+def block_keys(bits: Column, radius: int, equal: int = 1) -> Column:
+    """Lookup keys of a fingerprint: two within ``radius`` have one at least in common.
+
+    The bits are cut into radius + equal blocks. ``radius`` changed bits leave ``equal`` of
+    them untouched, so each choice of that many blocks is a key.
+    """
+    blocks = radius + equal
+    edges = [63 * b // blocks for b in range(blocks + 1)]
+    parts = [F.shiftrightunsigned(bits, lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) for lo, hi in zip(edges, edges[1:])]
+    return F.array(*(F.xxhash64(F.lit(n), *(parts[b] for b in chosen)) for n, chosen in enumerate(combinations(range(blocks), equal))))
