@@ -53,6 +53,8 @@ def similar_groups(
     returns those that are truly similar. labels: (node, group) of linked nodes.
     """
     close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= radius
+    several = members.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("bucket")
+    members = written(members.join(several, "bucket"), "members")
     one = F.struct("node", "bits")
     leaders = (
         members.groupBy("bucket")
@@ -62,7 +64,6 @@ def similar_groups(
             F.min_by(one, F.xxhash64("node", F.lit(1))).alias("l1"),
             F.min_by(one, F.xxhash64("node", F.lit(2))).alias("l2"),
         )
-        .where("n > 1")
     )
     shared = written(
         members.join(leaders, "bucket")
