@@ -411,7 +411,7 @@ def state_sales_gap(fact: DataFrame, locations: DataFrame) -> DataFrame:
         _state_totals(fact, locations)
         .select("State", "TotalSales")
         .withColumn("NextHighestState", above)
-        .withColumn("GapToNextHighest", F.col("TotalSales") - F.col("NextHighestState"))
+        .withColumn("GapToNextHighest", (F.col("TotalSales") - F.col("NextHighestState")).cast("decimal(28,4)"))
         .orderBy(*ordering)
     )
 
@@ -425,8 +425,8 @@ def top_states_sales_share(fact: DataFrame, locations: DataFrame, n: int = 2) ->
         ),
     )
     return ranked.agg(
-        F.sum(F.when(F.col("rn") <= n, F.col("TotalSales"))).alias("TopSales"),
-        F.sum("TotalSales").alias("AllSales"),
+        F.sum(F.when(F.col("rn") <= n, F.col("TotalSales"))).cast("decimal(28,4)").alias("TopSales"),
+        F.sum("TotalSales").cast("decimal(28,4)").alias("AllSales"),
     ).withColumn("TopShare", ratio(F.col("TopSales"), F.col("AllSales")))
 
 

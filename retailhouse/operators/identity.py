@@ -4,7 +4,8 @@ The graph has a node per product id and per product name; each silver row
 with both joins its id to its name. Connected components are found by
 label propagation: every id starts with itself as label, names take the
 smallest label of their ids, ids take the smallest label of their names,
-until no label changes. Each round is two grouped aggregates, which combine
+and every label is then replaced by that label's own label, until no label
+changes: the rounds grow with the logarithm of the longest chain. Each round is two grouped aggregates, which combine
 on each task before the shuffle, so a name shared by very many ids (or an
 id with very many names) never gathers its edges in one task. Lineage is
 cut with ``checkpoint()`` into the cluster's checkpoint folder every round,
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def product_identity_clusters(silver: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def product_identity_clusters(silver: DataFrame) -> DataFrame:
     """(ProductID, ClusterId, ClusterSize): the smallest id of the component and its id count."""
     ids = silver.where(F.col("ProductID").isNotNull()).select("ProductID").distinct()
     edges = (
@@ -27,7 +28,7 @@ def product_identity_clusters(silver: DataFrame, max_rounds: int = 10000) -> Dat
         .checkpoint()
     )
     labels = ids.select("ProductID", F.col("ProductID").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         name_labels = (
             edges.join(labels, "ProductID")
             .groupBy("ProductName")
@@ -44,10 +45,11 @@ def product_identity_clusters(silver: DataFrame, max_rounds: int = 10000) -> Dat
             (F.col("offered") < F.col("label")).alias("changed"),
         )
         updated = updated.checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("ProductID", "label")
-        if changed == 0:
+        if updated.where(F.col("changed")).isEmpty():
             break
+        # A label is an id with a label of its own; taking that one doubles the reach of a round.
+        above = updated.select(F.col("ProductID").alias("label"), F.col("label").alias("above"))
+        labels = updated.join(above, "label").select("ProductID", F.col("above").alias("label")).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ClusterSize"))
     return labels.join(sizes, "label").select(
         "ProductID", F.col("label").alias("ClusterId"), "ClusterSize"

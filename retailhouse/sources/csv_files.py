@@ -34,9 +34,9 @@ _UNQUOTED = r'(?:[^,"][^,]*+)?'
 _ANY_FIELD = f"(?:{_QUOTED_TRAILING}|{_UNQUOTED})"
 
 # A line whose last field opens a quote that never closes.
-UNCLOSED_QUOTE = rf'(?s)^(?:{_ANY_FIELD},)*"(?:[^"]|"")*+\z'
+UNCLOSED_QUOTE = rf'(?s)^(?:{_ANY_FIELD},)*+"(?:[^"]|"")*+\z'
 # A line where a closing quote is followed by something other than a comma.
-TEXT_AFTER_QUOTE = rf"(?s)^(?:{_ANY_FIELD},)*{_QUOTED}[^,]++.*\z"
+TEXT_AFTER_QUOTE = rf"(?s)^(?:(?:{_QUOTED}|{_UNQUOTED}),)*+{_QUOTED}[^,]"
 # A separator and the field after it. A well-formed line is split by
 # matching this against the line with a comma put in front, so every match
 # is non-empty and the fields come out in order, empty ones included.

@@ -91,3 +91,10 @@ def test_a_bad_record_rejects_its_file(spark):
     rejected = csv_files.rejected_csv_files(df).first()
     assert (rejected.FileName, rejected.FirstBadLine) == ("a.csv", 3)
     assert csv_files.stage_csv_tolerant(df).where(F.col("FileName") == "a.csv").count() == 1
+
+
+def test_lines_of_very_many_fields_are_listed(spark):
+    lines = [("f", 1, "header"), ("f", 2, "," * 100_000), ("f", 3, '"a",' * 100_000 + "b"), ("f", 4, '"a",' * 100_000 + '"b'), ("f", 5, '"a",' * 100_000 + '"b"c')]
+    found = csv_files.bad_csv_records(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert {r.LineNo: r.Reason for r in found.collect()} == {
+        2: "too many fields", 3: "too many fields", 4: "unclosed quote", 5: "text after quote"}
