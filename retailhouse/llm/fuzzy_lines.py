@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailhouse.llm.links import similar_groups
 from retailhouse.llm.scratch import written
-from retailhouse.llm.simhash import block_keys, with_simhash
+from retailhouse.llm.simhash import block_keys, near_bits, with_simhash
 
 RADIUS = 3
 SIMILARITY = 0.9
@@ -42,17 +42,29 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .withColumn("node", F.monotonically_increasing_id()), "contents")
     members = contents.select("node", "bits", F.explode(block_keys(F.col("bits"), RADIUS, equal=2)).alias("bucket"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        at = contents.join(named, "node").groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
-        own = written(
-            texts.join(at, "doc_id").select(F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
-            .select("at.node", normal_line(F.get("all", F.col("at.line_no"))).alias("line")).dropDuplicates(["node"]), "texts")
-        both = pairs.join(own.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(own.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
-        allowed = f"cast(floor({1 - similarity!r} * greatest(length(x), length(y)) + 1e-9) as int)"
-        return both.where(F.expr(f"levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
-
-    labels, _ = similar_groups(members, RADIUS, verified)
+    def profiled(nodes: DataFrame) -> DataFrame:
+        at = contents.join(nodes, "node").groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
+        own = texts.join(at, "doc_id").select(F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
+        own = own.select("at.node", normal_line(F.get("all", F.col("at.line_no"))).alias("profile"))
+        return written(own.dropDuplicates(["node"]), "texts")
+
+    def alike(x: Column, y: Column) -> Column:
+        allowed = F.floor((1 - similarity) * F.greatest(F.length(x), F.length(y)) + 1e-9).cast("int")
+        return F.call_function("levenshtein", x, y, allowed) >= 0
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return pairs.where(alike(F.col("a_profile"), F.col("b_profile"))).select("a", "b")
+
+    def similar_in_blocks(dealt: DataFrame) -> DataFrame:
+        def partner(x: Column, y: Column) -> Column:
+            apart = (F.col("i") == F.col("j")) | (x.part != y.part)
+            return (x.node < y.node) & (x.group != y.group) & apart & near_bits(x.bits, y.bits, RADIUS) & alike(x.profile, y.profile)
+
+        block = dealt.groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("node", "bits", "group", "part", "profile")).alias("all"))
+        found = F.transform("all", lambda x: F.transform(F.filter("all", lambda y: partner(x, y)), lambda y: F.struct(x.node.alias("a"), y.node.alias("b"))))
+        return block.select(F.inline(F.flatten(found))).distinct()
+
+    labels, _ = similar_groups(members, RADIUS, profiled, similar, similar_in_blocks)
     grouped = contents.join(labels, "node", "left").select("k1", "k2", "doc_id", "line_no", "copies", F.coalesce("group", "node").alias("group_id"))
     groups = grouped.groupBy("group_id").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "line_no")).alias("first")).where("copies > 1")
     repeated = written(grouped.select("k1", "k2", "group_id").join(groups, "group_id"), "repeated")

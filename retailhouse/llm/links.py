@@ -4,17 +4,25 @@ Items that share a bucket may be similar. Most links are found by comparing each
 member with three members that lead its bucket. Only items that are then still
 in different groups are compared with each other, so a bucket of thousands of
 copies costs a few comparisons per copy, and no link between groups is missed.
+Where many such items share a bucket, they are dealt into blocks that are compared
+whole, which takes a row per member and block and not one per pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.llm.scratch import written
 
+#: Open buckets of up to this many members are compared pair by pair, larger ones in blocks.
+PAIRED = 50
+#: Members of a block on average; a task holds two blocks at a time.
+BLOCK = 400
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group) for every node of ``links`` (a, b): group is the smallest node that links lead to.
@@ -44,14 +52,31 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    members: DataFrame, radius: int, verified: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    radius: int,
+    profiled: Callable[[DataFrame], DataFrame],
+    similar: Callable[[DataFrame], DataFrame],
+    similar_in_blocks: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """(labels, links) of the items in ``members`` (bucket, node, bits).
 
     ``bits`` is a 64-bit fingerprint; a pair that differs in more than ``radius``
-    of them is not compared. ``verified`` gets distinct pairs (a, b), a < b, and
-    returns those that are truly similar. labels: (node, group) of linked nodes.
+    of them need not be compared. labels: (node, group) of linked nodes.
+
+    ``profiled`` gets distinct (node) and returns (node, profile) with what the exact
+    comparison needs. ``similar`` gets distinct pairs (a, b, a_profile, b_profile), a < b,
+    and returns (a, b) of those that are truly similar. ``similar_in_blocks`` gets
+    (bucket, i, j, part, node, bits, group, profile) and returns (a, b) of similar nodes
+    with the same bucket, i and j but different groups; if i and j differ, only nodes of
+    different parts need comparing. It may leave out links between nodes that others join.
     """
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        own = profiled(written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "named"))
+        left = own.select(F.col("node").alias("a"), F.col("profile").alias("a_profile"))
+        right = own.select(F.col("node").alias("b"), F.col("profile").alias("b_profile"))
+        return similar(pairs.join(left, "a").join(right, "b").select("a", "b", "a_profile", "b_profile"))
+
     close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= radius
     several = members.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("bucket")
     members = written(members.join(several, "bucket"), "members")
@@ -82,19 +107,30 @@ def similar_groups(
     grouped = shared.select("bucket", "node", "bits").join(labels, "node", "left").select(
         "bucket", "node", "bits", F.coalesce("group", "node").alias("group"))
     open_buckets = (
-        shared.where("n > 3").select("bucket", "node").join(labels, "node", "left")
-        .groupBy("bucket").agg(F.min(F.coalesce("group", "node")).alias("lo"), F.max(F.coalesce("group", "node")).alias("hi"))
-        .where("lo <> hi").select("bucket")
+        shared.where("n > 3").select("bucket", "node", "n").join(labels, "node", "left")
+        .groupBy("bucket").agg(F.max("n").alias("n"), F.min(F.coalesce("group", "node")).alias("lo"), F.max(F.coalesce("group", "node")).alias("hi"))
+        .where("lo <> hi").select("bucket", "n")
     )
     rest = written(grouped.join(open_buckets, "bucket"), "open")
-    left = rest.select("bucket", F.col("node").alias("a"), F.col("bits").alias("a_bits"), F.col("group").alias("a_group"))
-    right = rest.select("bucket", F.col("node").alias("b"), F.col("bits").alias("b_bits"), F.col("group").alias("b_group"))
-    across = (
+    few, many = rest.where(F.col("n") <= PAIRED), rest.where(F.col("n") > PAIRED)
+    left = few.select("bucket", F.col("node").alias("a"), F.col("bits").alias("a_bits"), F.col("group").alias("a_group"))
+    right = few.select("bucket", F.col("node").alias("b"), F.col("bits").alias("b_bits"), F.col("group").alias("b_group"))
+    across = written(
         left.join(right, (left.bucket == right.bucket) & (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & close)
-        .select("a", "b").distinct().join(led, ["a", "b"], "left_anti")
-    )
-    across = written(across, "pairs")
-    if across.isEmpty():
+        .select("a", "b").distinct().join(led, ["a", "b"], "left_anti"), "pairs")
+    more = []
+    if not across.isEmpty():
+        more.append(verified(across))
+    if not many.isEmpty():
+        blocks = F.ceil(F.col("n") / BLOCK)
+        dealt = (
+            many.join(profiled(written(many.select("node").distinct(), "named")), "node")
+            .withColumn("part", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .select("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "bits", "group", "profile")
+        )
+        more.append(similar_in_blocks(dealt))
+    if not more:
         return labels, links
-    more = written(links.unionAll(verified(across)), "links")
-    return connected_groups(more), more
+    all_links = written(reduce(DataFrame.unionAll, more, links).distinct(), "links")
+    return connected_groups(all_links), all_links

@@ -14,7 +14,7 @@ are compared exactly. Groups are connected through such links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from retailhouse.llm.words import mix, occurrence_cells, shingle_hashes, slices,
 COORDINATES = 64
 BAND_ROWS = 4
 SIMILARITY = 0.8
+#: Width of the membership matrix when blocks are compared; it bounds a task's memory.
+REGIONS_AT_ONCE = 4096
 #: Signatures of documents with the wanted similarity differ in a tenth of their lowest bits; four deviations more are let through.
 BIT_RADIUS = 16
 
@@ -104,7 +106,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, kept = shingle_hashes(*word_hashes(texts))
             cells = occurrence_cells(shingles, np.repeat(np.arange(len(texts)), np.diff(kept))).astype(np.uint32)
             packed = [np.unique(cells[a:b]).tobytes() for a, b in zip(kept[:-1], kept[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(packed, pa.binary())], names=["node", "cells"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(packed, pa.binary())], names=["node", "profile"])
 
 
 def jaccard_similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +120,64 @@ def jaccard_similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], names=["a", "b", "similarity"])
 
 
+def block_links(rows: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) that join the groups of one block pair, as few as it takes.
+
+    Shared regions of all pairs are counted at once, as the product of the blocks'
+    membership matrix with itself, a range of regions at a time.
+    """
+    node, group, part = (rows[name].to_numpy() for name in ("node", "group", "part"))
+    cells = [np.frombuffer(p.as_buffer(), np.uint32) for chunk in rows["profile"].chunks for p in chunk]
+    sizes = np.array([len(c) for c in cells])
+    _, region, holders = np.unique(np.concatenate(cells), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(cells)), sizes)
+    several = holders > 1
+    owner, region = owner[several[region]], (np.cumsum(several) - 1)[region[several[region]]]
+    order = np.argsort(region, kind="stable")
+    owner, region = owner[order], region[order]
+    both = np.zeros((len(cells), len(cells)), np.float32)
+    for low in range(0, int(several.sum()), REGIONS_AT_ONCE):
+        first, last = np.searchsorted(region, [low, low + REGIONS_AT_ONCE])
+        held = np.zeros((len(cells), REGIONS_AT_ONCE), np.float32)
+        held[owner[first:last], region[first:last] - low] = 1
+        both += held @ held.T
+    alike = both >= similarity * np.maximum(1, sizes[:, None] + sizes[None, :] - both)
+    alike &= (node[:, None] < node[None, :]) & (group[:, None] != group[None, :])
+    if rows["i"][0] != rows["j"][0]:
+        alike &= part[:, None] != part[None, :]
+    above: dict[int, int] = {}
+
+    def top(label: int) -> int:
+        while label in above:
+            label = above[label]
+        return label
+
+    links = []
+    for a, b in np.argwhere(alike).tolist():
+        x, y = top(int(group[a])), top(int(group[b]))
+        if x != y:
+            above[max(x, y)] = min(x, y)
+            links.append((a, b))
+    at = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": node[at[:, 0]], "b": node[at[:, 1]]})
+
+
+def exact_comparisons(similarity: float) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]:
+    """The comparisons of pairs and of blocks that ``similar_groups`` takes, for profiles of region hashes."""
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        scored = pairs.mapInArrow(jaccard_similarities, "a long, b long, similarity double")
+        return scored.where(F.col("similarity") >= similarity).select("a", "b")
+
+    def similar_in_blocks(dealt: DataFrame) -> DataFrame:
+        def compare(rows: pa.Table) -> pa.Table:
+            return block_links(rows, similarity)
+
+        return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+
+    return similar, similar_in_blocks
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -136,17 +196,11 @@ def near_duplicate_groups(
     contents = written(signed.groupBy("c1", "c2").agg(F.min("node").alias("first"), F.min("bits").alias("bits"), F.min("bands").alias("bands")), "contents")
     members = contents.select(F.col("first").alias("node"), "bits", F.explode("bands").alias("bucket"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        named = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "named")
-        cells = written(texts.join(named, "node", "left_semi").mapInArrow(_profiles, "node long, cells binary").dropDuplicates(["node"]), "profiles")
-        left = cells.select(F.col("node").alias("a"), F.col("cells").alias("a_cells"))
-        right = cells.select(F.col("node").alias("b"), F.col("cells").alias("b_cells"))
-        return (
-            pairs.join(left, "a").join(right, "b").select("a", "b", "a_cells", "b_cells")
-            .mapInArrow(jaccard_similarities, "a long, b long, similarity double").where(F.col("similarity") >= similarity).select("a", "b")
-        )
-
-    labels, links = similar_groups(members, BIT_RADIUS, verified)
+    def profiled(nodes: DataFrame) -> DataFrame:
+        own = texts.join(nodes, "node", "left_semi").mapInArrow(_profiles, "node long, profile binary")
+        return written(own.dropDuplicates(["node"]), "profiles")
+
+    labels, links = similar_groups(members, BIT_RADIUS, profiled, *exact_comparisons(similarity))
     degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
     groups = contents.select("c1", "c2", "first").join(labels.withColumnRenamed("node", "first"), "first", "left").join(degree, "first", "left")
     classes = signed.select("node", "c1", "c2").join(groups, ["c1", "c2"]).groupBy("node").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailhouse.llm.links import similar_groups
-from retailhouse.llm.near_duplicates import jaccard_similarities
+from retailhouse.llm.near_duplicates import exact_comparisons
 from retailhouse.llm.scratch import written
 from retailhouse.llm.words import mix, occurrence_cells, shingle_hashes, slices, word_hashes
 
@@ -77,7 +77,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shingles, _ = shingle_hashes(own, np.array([0, len(own)]))
                 nodes.append(p["content"])
                 cells.append(np.unique(occurrence_cells(shingles, np.zeros(len(shingles), np.int64)).astype(np.uint32)).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(cells, pa.binary())], names=["node", "cells"])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(cells, pa.binary())], names=["node", "profile"])
 
 
 def shared_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -98,20 +98,14 @@ def shared_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words
         paragraphs.select("doc_id", "start_word", "n_words", "content", F.explode("keys").alias("bucket")).join(several, "bucket")
         .groupBy("bucket", "content").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("start_word", "n_words"), "doc_id").alias("place")), "members")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        named = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-        listed = members.join(named, "content").groupBy("content").agg(F.min(F.struct("doc_id", "place")).alias("at"))
+    def profiled(nodes: DataFrame) -> DataFrame:
+        listed = members.join(nodes.withColumnRenamed("node", "content"), "content").groupBy("content").agg(F.min(F.struct("doc_id", "place")).alias("at"))
         listed = listed.select("at.doc_id", F.struct("content", "at.place.start_word", "at.place.n_words").alias("paragraph"))
         listed = written(listed.groupBy("doc_id").agg(F.collect_list("paragraph").alias("listed")), "listed")
-        cells = written(
-            texts.join(listed, "doc_id").select("text", "listed").mapInArrow(_profiles, "node long, cells binary").dropDuplicates(["node"]), "profiles")
-        left = cells.select(F.col("node").alias("a"), F.col("cells").alias("a_cells"))
-        right = cells.select(F.col("node").alias("b"), F.col("cells").alias("b_cells"))
-        return (
-            pairs.join(left, "a").join(right, "b").select("a", "b", "a_cells", "b_cells")
-            .mapInArrow(jaccard_similarities, "a long, b long, similarity double").where(F.col("similarity") >= similarity).select("a", "b"))
-
-    labels, _ = similar_groups(members.select("bucket", F.col("content").alias("node"), F.lit(0).cast("long").alias("bits")), 0, verified)
+        own = texts.join(listed, "doc_id").select("text", "listed").mapInArrow(_profiles, "node long, profile binary")
+        return written(own.dropDuplicates(["node"]), "profiles")
+
+    labels, _ = similar_groups(members.select("bucket", F.col("content").alias("node"), F.lit(0).cast("long").alias("bits")), 0, profiled, *exact_comparisons(similarity))
     holders = written(
         paragraphs.groupBy("content").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
         .join(labels.withColumnRenamed("node", "content"), "content", "left").where("lo <> hi or group is not null"), "holders")

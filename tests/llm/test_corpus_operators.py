@@ -12,11 +12,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from retailhouse.llm import (
-    decontamination, fuzzy_lines, mixing, near_duplicates, ordinal, passages, quality, token_store, toxicity, vector_search, web_archive,
+    decontamination, fuzzy_lines, links, mixing, near_duplicates, ordinal, passages, quality, token_store, toxicity, vector_search, web_archive,
 )
 from retailhouse.llm.scratch import new_folder
 from retailhouse.llm.simhash import with_simhash
@@ -58,6 +59,40 @@ def test_near_duplicates_equal_brute_force_groups(spark, copies):
     assert found == group | {100: 100, 101: 101, 102: 102}
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    # made up for the test: texts that change a little at a time, so that leaders link few of them
+    words = [f"word{n}" for n in range(160)]
+    rows = [(n, " ".join(words[n : n + 100])) for n in range(0, 60, 3)]
+    lines = [(n, " ".join(words[:40])[:250] + "abcdefghijklmnopqrstuvwxyz"[n % 26] * (3 * n)) for n in range(12)]
+    docs, lined = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(lines, "doc_id long, text string")
+    pairwise = [sorted(near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id").collect()), sorted(fuzzy_lines.repeated_lines(lined).select("doc_id", "copies", "kept").collect())]
+    monkeypatch.setattr(links, "PAIRED", 3)
+    monkeypatch.setattr(links, "BLOCK", 3)
+    assert pairwise[0] == sorted(near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id").collect())
+    assert pairwise[1] == sorted(fuzzy_lines.repeated_lines(lined).select("doc_id", "copies", "kept").collect())
+    assert {r.group_id for r in pairwise[0]} == {0}
+
+
+def test_block_links_join_what_brute_force_joins():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 32, 400, dtype=np.uint32)
+    sets = [np.unique(np.where(rng.random(400) < rng.choice([0.02, 0.2]), rng.integers(0, 1 << 32, 400, dtype=np.uint32), base)) for _ in range(40)]
+    n = len(sets)
+    rows = pa.table({"i": [0] * n, "j": [0] * n, "part": [0] * n, "node": range(n), "group": range(n), "profile": pa.array([s.tobytes() for s in sets], pa.binary())})
+    pairs = [(a, b) for a in range(n) for b in range(a) if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))]
+
+    def groups(edges):
+        label = list(range(n))
+        for _ in range(n):
+            for a, b in edges:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+
+    found = near_duplicates.block_links(rows, 0.8).to_pydict()
+    assert pairs and groups(list(zip(found["a"], found["b"]))) == groups(pairs)
+    assert len(found["a"]) < n
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
