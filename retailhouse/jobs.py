@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailhouse.operators import analytics, bronze as bronze_ops, identity, kpis, profile
+from retailhouse.operators import analytics, behaviour, bronze as bronze_ops, identity, kpis, load_history, profile
 from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.plans.store import work_root
@@ -77,6 +77,17 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_ops.load_audit(tables.order_lines(spark, source_dir), t.bronze)
 
 
+def load_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load, records that arrived over a month and over a year after their order date."""
+    return load_history.load_lateness(tables.order_lines(spark, source_dir))
+
+
+def ignored_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-sent records that were skipped although they differ from the record that was kept."""
+    stored = warehouse_tables(spark, source_dir).bronze
+    return load_history.ignored_corrections(tables.order_lines(spark, source_dir), stored)
+
+
 def clean_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trimmed, typed latest records; values that do not parse are null."""
     latest = bronze_ops.latest_records(warehouse_tables(spark, source_dir).bronze)
@@ -407,3 +418,24 @@ def report_suite_publish(spark: SparkSession, source_dir: str) -> DataFrame:
         tables.top_n_requests(spark, source_dir),
         out,
     )
+
+
+# --- behaviour ----------------------------------------------------------------
+
+
+def yearly_profit_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's change in profit per sub-category, split into a sales and a margin effect."""
+    st = _star(spark, source_dir)
+    return behaviour.yearly_profit_bridge(st.fact_sales, st.dim_date, st.dim_product)
+
+
+def customer_first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention and sales of customers by the month of their first order."""
+    st = _star(spark, source_dir)
+    return behaviour.customer_first_order_cohorts(st.fact_sales, st.dim_date)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    st = _star(spark, source_dir)
+    return behaviour.products_bought_together(st.fact_sales, st.dim_product)
