@@ -107,7 +107,7 @@ def similar_groups(
     grouped = shared.select("bucket", "node", "bits").join(labels, "node", "left").select(
         "bucket", "node", "bits", F.coalesce("group", "node").alias("group"))
     open_buckets = (
-        shared.where("n > 3").select("bucket", "node", "n").join(labels, "node", "left")
+        shared.where("n > 2").select("bucket", "node", "n").join(labels, "node", "left")
         .groupBy("bucket").agg(F.max("n").alias("n"), F.min(F.coalesce("group", "node")).alias("lo"), F.max(F.coalesce("group", "node")).alias("hi"))
         .where("lo <> hi").select("bucket", "n")
     )

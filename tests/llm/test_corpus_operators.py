@@ -73,6 +73,16 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {r.group_id for r in pairwise[0]} == {0}
 
 
+def test_buckets_of_three_link_their_two_larger_members(spark):
+    members = spark.range(120).select(F.floor(F.col("id") / 3).alias("bucket"), F.col("id").alias("node"), F.lit(0).cast("long").alias("bits"))
+
+    def similar(pairs):
+        return pairs.where("a_profile > 0 and b_profile > 0").select("a", "b")
+
+    labels, _ = links.similar_groups(members, 0, lambda nodes: nodes.withColumn("profile", F.col("node") % 3), similar, lambda dealt: None)
+    assert {(r.node, r.group) for r in labels.collect()} == {(n, n - n % 3 + 1) for n in range(120) if n % 3}
+
+
 def test_block_links_join_what_brute_force_joins():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 32, 400, dtype=np.uint32)
