@@ -1,10 +1,11 @@
 """Repeated lines across documents, also when they differ in a few characters.
 
 Lines are compared in a normal form: lower case, with everything but letters and
-digits as a single space. Each gets a SimHash fingerprint of its words. Two lines
-whose fingerprints differ in at most RADIUS bits agree in two of RADIUS + 2 blocks;
-lines that agree in two blocks are candidates, and their edit similarity decides. One occurrence of each connected group is kept. All of it is
-DataFrame operations.
+digits as a single space. Lines that share a key are candidates, and their edit
+similarity decides. A line's keys are its GRAMS longest pairs of neighbouring words,
+which are rare in other lines and mostly outlive an edit elsewhere in the line. Short
+lines also have keys of a kind that no allowed edits can change all at once. One
+occurrence of each connected group is kept. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,16 +15,57 @@ from pyspark.sql import functions as F
 
 from retailhouse.llm.links import similar_groups
 from retailhouse.llm.scratch import written
-from retailhouse.llm.simhash import block_keys, near_bits, with_simhash
 
-RADIUS = 3
 SIMILARITY = 0.9
+#: Keys of a line. Equal edits all over a line leave a seventh of the keys in common at similarity 0.9, and one typo most of them.
+GRAMS = 16
+#: Lines below this length are found whatever the edits.
+SHORT = 40
+#: Words of more characters than this on average, as in scripts without spaces, also count as their runs of so many characters.
+LONG_WORD = 12
+#: Lines that share a key are apart if the logarithms of their lengths differ by this much.
+LENGTH_STEP = 0.4
 
 
 def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
+def gram_keys(line: Column) -> Column:
+    """Hashes of the longest word pairs of a line, each with a range of lengths that holds the line's."""
+    words = F.split(line, " ")
+    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    runs = F.when(F.length(line) > LONG_WORD * F.size(words), F.regexp_extract_all(line, F.lit(f"(?=(.{{{LONG_WORD}}}))"), F.lit(1)))
+    grams = F.concat(pairs, F.coalesce(runs, F.array().cast("array<string>")))
+    ranked = F.transform(grams, lambda g: F.shiftleft((255 - F.least(F.length(g), F.lit(255))).cast("long"), 54).bitwiseOR(F.shiftrightunsigned(F.xxhash64(g), 10)))
+    longest = F.slice(F.sort_array(F.array_distinct(ranked)), 1, GRAMS)
+    return F.transform(longest, lambda g: F.xxhash64(g, F.floor(F.log(F.length(line)) / LENGTH_STEP + F.pmod(g, F.lit(97)) / 97)))
+
+
+def segment_keys(line: Column, similarity: float) -> Column:
+    """Keys of short lines: two that are similar have one in common at least.
+
+    A line is cut into one segment more than it can have edits, so one of them stands
+    unchanged in any similar line, moved by no more characters than there are edits. The
+    longer line of a pair has the keys of all segments that a shorter one may have there.
+    """
+    length, share = F.length(line), (1 - similarity) / similarity
+    edits = F.floor((1 - similarity) * length + 1e-9).cast("int")
+
+    def of_length(n: Column) -> Column:
+        segments = F.floor(share * n + 1e-9).cast("int") + 1
+
+        def at(i: Column) -> Column:
+            first, end = F.floor(i * n / segments).cast("int"), F.floor((i + 1) * n / segments).cast("int")
+            starts = F.sequence(F.greatest(first - edits, F.lit(0)), F.greatest(F.least(first + edits, length - end + first), F.lit(0)))
+            return F.transform(starts, lambda start: F.xxhash64(n, i, F.substring(line, start + 1, end - first)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), segments - 1), at))
+
+    keys = F.flatten(F.transform(F.sequence(length - edits, F.least(length, F.lit(SHORT - 1))), of_length))
+    return F.when(length - edits < SHORT, F.array_distinct(keys)).otherwise(F.array().cast("array<bigint>"))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, line_no, group_id, copies, kept), one row for each line that has an equal or similar one anywhere.
 
@@ -35,12 +77,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), normal_line)).alias("line_no", "line")).where("line <> ''")
-    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), F.split("line", " ").alias("words"))
-    seen = written(with_simhash(keyed, ["doc_id", "line_no", "k1", "k2"], "words"), "lines")
+    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), F.concat(gram_keys(F.col("line")), segment_keys(F.col("line"), similarity)).alias("keys"))
+    seen = written(keyed, "lines")
     contents = written(
-        seen.groupBy("k1", "k2").agg(F.min("bits").alias("bits"), F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"), F.count(F.lit(1)).alias("copies"))
+        seen.groupBy("k1", "k2").agg(F.min("keys").alias("keys"), F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()), "contents")
-    members = contents.select("node", "bits", F.explode(block_keys(F.col("bits"), RADIUS, equal=2)).alias("bucket"))
+    members = contents.select("node", F.lit(0).cast("long").alias("bits"), F.explode("keys").alias("bucket"))
 
     def profiled(nodes: DataFrame) -> DataFrame:
         at = contents.join(nodes, "node").groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
@@ -58,13 +100,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def similar_in_blocks(dealt: DataFrame) -> DataFrame:
         def partner(x: Column, y: Column) -> Column:
             apart = (F.col("i") == F.col("j")) | (x.part != y.part)
-            return (x.node < y.node) & (x.group != y.group) & apart & near_bits(x.bits, y.bits, RADIUS) & alike(x.profile, y.profile)
+            return (x.node < y.node) & (x.group != y.group) & apart & alike(x.profile, y.profile)
 
-        block = dealt.groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("node", "bits", "group", "part", "profile")).alias("all"))
+        block = dealt.groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("node", "group", "part", "profile")).alias("all"))
         found = F.transform("all", lambda x: F.transform(F.filter("all", lambda y: partner(x, y)), lambda y: F.struct(x.node.alias("a"), y.node.alias("b"))))
         return block.select(F.inline(F.flatten(found))).distinct()
 
-    labels, _ = similar_groups(members, RADIUS, profiled, similar, similar_in_blocks)
+    labels, _ = similar_groups(members, 0, profiled, similar, similar_in_blocks)
     grouped = contents.join(labels, "node", "left").select("k1", "k2", "doc_id", "line_no", "copies", F.coalesce("group", "node").alias("group_id"))
     groups = grouped.groupBy("group_id").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "line_no")).alias("first")).where("copies > 1")
     repeated = written(grouped.select("k1", "k2", "group_id").join(groups, "group_id"), "repeated")

@@ -149,6 +149,20 @@ def test_repeated_lines_keep_one_of_similar_ones(spark):
     assert found == {(1, 1): (3, True), (2, 0): (3, False), (3, 0): (3, False)}
 
 
+def test_lines_with_one_typo_equal_brute_force(spark):
+    # made up for the test: each line twice, once with a wrong, a missing or an added character
+    rng, rows = random.Random(14), []
+    for n in [1, 2, 3, 5, *range(8, 31)]:
+        line = " ".join(words(rng, n))
+        at = rng.randrange(len(line))
+        rows += [(len(rows), line), (len(rows) + 1, line[:at] + rng.choice(["z", "", "z" + line[at]]) + line[at + 1 :])]
+    lined = spark.createDataFrame([*rows, (900, "日本語" * 5 + "の文章は空白を使わずに書かれているので一行が一語になることがよくあります"), (901, "日本語" * 5 + "の文章は空白を使わずに書かれているので一行が一語になることがよくありまず")], "doc_id long, text string")
+    a, b = lined.toDF("a", "x"), lined.toDF("b", "y")
+    pairs = a.join(b, F.col("a") < F.col("b")).where(F.levenshtein("x", "y") <= 0.1 * F.greatest(F.length("x"), F.length("y"))).collect()
+    found = {r.doc_id for r in fuzzy_lines.repeated_lines(lined).collect()}
+    assert len(pairs) > 20 and found == {i for r in pairs for i in (r.a, r.b)}
+
+
 def test_shared_passage_is_found_inside_other_text(spark):
     rng = random.Random(11)
     passage = words(rng, 90)
