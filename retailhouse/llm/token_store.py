@@ -14,6 +14,7 @@ rank directory in 64-bit integers. All numbers are little-endian.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -139,20 +140,24 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[int, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text, without special tokens; a null has none."""
+        """The ids of each text, with none added around it; a null has none. A special token that a text spells out is one id."""
         raw, bounds = text_bytes(texts)
         if not len(raw):
             return [np.zeros(0, np.uint32)] * len(texts)
-        starts = piece_starts(raw, bounds)
+        starts, data = piece_starts(raw, bounds), raw.tobytes()
+        for token in self.whole:
+            if found := [m.start() for m in re.finditer(re.escape(token), data)]:
+                into = starts - np.array([-len(data), *found])[np.searchsorted(found, starts)]
+                starts = starts[(into >= len(token)) | np.isin(starts, bounds)]
         keys, first, place = np.unique(run_hashes(raw, np.ones(len(raw), bool), starts), return_index=True, return_inverse=True)
         codes = list(map(self.known.get, keys.tolist()))
         fresh = [i for i, code in enumerate(codes) if code is None]
         if fresh:
-            ends, data = np.append(starts[1:], len(raw)), raw.tobytes()
+            ends = np.append(starts[1:], len(raw))
             pieces = [data[starts[first[i]] : ends[first[i]]].decode() for i in fresh]
             if len(self.known) + len(fresh) > _CACHED_PIECES:
                 self.known.clear()

@@ -235,11 +235,12 @@ def test_token_codes_give_every_token(width):
 
 
 def test_piecewise_encoding_equals_whole_encoding():
-    import pyarrow as pa
+    from tokenizers import Tokenizer
 
-    encoder = token_store.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [None, "", " ", "a  b\n c\t\td ", "it's we'll!!  x\x1cb !\x1c!　z\xa0 q\x85w", "<|endoftext|> x²3 a½4 abcЖd é× ×.!", "o'neill y'all éb.", "日本 語。x"]
-    whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, plain = token_store.PieceEncoder(file), Tokenizer.from_file(file)
+    texts = [None, "", " ", "a  b\n c\t\td ", "it's we'll!!  x\x1cb !\x1c!　z\xa0 q\x85w", "<|endoftext|> x²3 a½4 abcЖd é× ×.!", "a  <|endoftext|>b<|endoftext|><|endoftext|> c <|endo", "ftext|> d", "o'neill y'all éb.", "日本 語。x"]
+    whole = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [x.tolist() for x in encoder.encode(pa.array(texts))] == whole
 
 
