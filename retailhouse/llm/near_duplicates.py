@@ -215,8 +215,11 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``, once.
 
-    Documents with a null id are kept.
+    Documents with a null id are kept. Of rows that repeat an id, one is kept.
     """
     groups = near_duplicate_groups(docs, similarity=similarity)
     dropped = groups.where("group_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionAll(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

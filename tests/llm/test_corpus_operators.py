@@ -109,8 +109,8 @@ def test_near_duplicates_of_an_empty_table(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(words(random.Random(5), 60))
-    kept = near_duplicates.without_near_duplicates(spark.createDataFrame([(4, text, "x"), (2, text, None), (3, "else", "x")], DOCS))
-    assert kept.columns == ["doc_id", "text", "group"] and {r.doc_id for r in kept.collect()} == {2, 3}
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame([(4, text, "x"), (2, text, None), (2, text, None), (3, "else", "x"), (None, "else", "x"), (None, "else", "x")], DOCS))
+    assert kept.columns == ["doc_id", "text", "group"] and Counter(r.doc_id for r in kept.collect()) == {2: 1, 3: 1, None: 2}
 
 
 def test_dart_signatures_estimate_weighted_similarity():
