@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailhouse.llm import decontamination, fuzzy_lines, mixing, near_duplicates, passages, quality, token_store, toxicity, vector_search, web_archive
+from retailhouse.llm import decontamination, fill_in_middle, fuzzy_lines, mixing, near_duplicates, passages, quality, token_store, toxicity, vector_search, web_archive
 from retailhouse.llm.scratch import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +81,10 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long passages that several documents share."""
     return passages.shared_passages(_table(spark, source_dir, "documents"))
+
+
+def middle_filling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, with digests of the result and of the text restored from it."""
+    moved = fill_in_middle.restored_texts(fill_in_middle.fill_in_middle(_table(spark, source_dir, "documents")))
+    digests = (F.sha2(text, 256).alias(f"{text}_sha256") for text in ("output", "restored"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
