@@ -1,12 +1,13 @@
 """Staging raw CSV export files, one physical line per input row.
 
-Input rows are (file_name, line_no, line). Line 1 of a file is its header
-and is skipped. Every other line is one record of 21 comma-separated fields.
-A field that starts with a double quote runs to the next quote that is not
-doubled, a doubled quote inside stands for one quote, and after the closing
-quote comes a comma or the end of the line. An empty unquoted field is
-missing (null); ``""`` is the empty string. Nothing is trimmed: a carriage
-return ending a CRLF line stays in the last field.
+Input rows are (file_name, line_no, line), as stored in a table or read from
+text files. Line 1 of a file is its header and is skipped. Every other line is
+one record of 21 comma-separated fields. A field that starts with a double
+quote runs to the next quote that is not doubled, a doubled quote inside stands
+for one quote, and after the closing quote comes a comma or the end of the
+line. An empty unquoted field is missing (null); ``""`` is the empty string.
+Nothing is trimmed: the carriage return that ends a line of a CRLF file plays
+no part in splitting it, and stays as the last character of the last field.
 
 The grammar is checked and split with Java regular expressions inside the
 JVM (``rlike`` and ``regexp_extract_all``), so staging stays in whole-stage
@@ -17,7 +18,9 @@ grammar reads, and keep matching linear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailhouse.schemas import RAW_FIELDS
@@ -49,21 +52,24 @@ def _fields(line):
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_TOKEN), 1)
 
 
-def _classify(lines: DataFrame) -> DataFrame:
+def _ends_in_return(line):
+    return F.endswith(line, F.lit("\r"))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
     """Adds ``fields`` (raw field texts) and ``Reason`` (null for a good record)."""
-    line = F.col("line")
-    fields = _fields(line)
+    line = F.when(_ends_in_return(F.col("line")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
     reason = (
         F.when(line.rlike(UNCLOSED_QUOTE), F.lit(REASONS[0]))
         .when(line.rlike(TEXT_AFTER_QUOTE), F.lit(REASONS[1]))
         .when(F.size("fields") > FIELD_COUNT, F.lit(REASONS[2]))
         .when(F.size("fields") < FIELD_COUNT, F.lit(REASONS[3]))
     )
-    return (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("fields", fields)
-        .withColumn("Reason", reason)
-    )
+    return lines.withColumn("fields", _fields(line)).withColumn("Reason", reason)
+
+
+def _classify(lines: DataFrame) -> DataFrame:
+    return _judged(lines.where(F.col("line_no") != 1))
 
 
 def _unquote(raw):
@@ -74,10 +80,17 @@ def _unquote(raw):
     ).otherwise(raw)
 
 
+def _values() -> list:
+    """The 21 fields of a judged line."""
+    values = [_unquote(F.get(F.col("fields"), i)) for i in range(FIELD_COUNT)]
+    with_return = F.concat(F.coalesce(values[-1], F.lit("")), F.lit("\r"))
+    values[-1] = F.when(_ends_in_return(F.col("line")), with_return).otherwise(values[-1])
+    return [value.alias(name) for value, name in zip(values, RAW_FIELDS, strict=True)]
+
+
 def _records(classified: DataFrame) -> DataFrame:
-    values = [_unquote(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)]
     return classified.select(
-        F.col("file_name").alias("FileName"), F.col("line_no").alias("LineNo"), *values
+        F.col("file_name").alias("FileName"), F.col("line_no").alias("LineNo"), *_values()
     )
 
 
@@ -119,3 +132,62 @@ def stage_csv_strict(csv_lines: DataFrame) -> DataFrame:
 def stage_csv_tolerant(csv_lines: DataFrame) -> DataFrame:
     """Good records of every file, bad files included; bad records are left out."""
     return _records(_classify(csv_lines).where(F.col("Reason").isNull()))
+
+
+def files_below(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The files of a folder, at any depth: name below the folder -> path."""
+    listed = _text(spark, folder).inputFiles()
+    paths = [unquote(path) for path in listed]
+    return {path.split(f"{_place(folder)}/", 1)[1]: path for path in paths}
+
+
+def _place(folder: str) -> str:
+    """A folder's path without its file system, as every form of a file's path holds it."""
+    return "/" + folder.split("://", 1)[-1].removeprefix("file:").strip("/")
+
+
+def _text(spark: SparkSession, *paths: str) -> DataFrame:
+    # only line feeds end lines, so that carriage returns are kept
+    return spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(list(paths))
+
+
+def read_records(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """Every line of the files at ``paths`` below ``folder``, split into the 21 fields, in one pass.
+
+    A large file is read in several splits, and no task knows how many lines come before
+    its own. So each row carries its split and its place in the order read; once the rows
+    are written, :func:`with_line_numbers` counts them. Header lines are among the rows.
+    """
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = _text(spark, *paths).select(
+        F.element_at(F.split(name, F.concat(F.lit("\\Q"), F.lit(f"{_place(folder)}/"), F.lit("\\E")), 2), 2).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    return _judged(lines).select("file_name", "split_start", "place", "Reason", *_values())
+
+
+def with_line_numbers(records: DataFrame) -> DataFrame:
+    """``records`` as written from :func:`read_records`, with each line's number in its file as line_no.
+
+    Lines are counted per split, and the counts of a file's earlier splits are added up.
+    """
+    splits = records.groupBy("file_name", "split_start").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("lines")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    splits = splits.select("file_name", "split_start", (before + 1 - F.col("first")).alias("shift"))
+    return records.join(splits, ["file_name", "split_start"]).withColumn(
+        "line_no", F.col("place") + F.col("shift")
+    )
+
+
+def file_summary(records: DataFrame) -> DataFrame:
+    """(file_name, records, first_bad_line) of numbered records; first_bad_line is null for a good file."""
+    is_record = F.col("line_no") > 1
+    return records.groupBy("file_name").agg(
+        F.count_if(is_record).alias("records"),
+        F.min(F.when(is_record & F.col("Reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+    )

@@ -12,6 +12,14 @@ HEADER = "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Na
 
 
 def brute_force(line: str):
+    """(fields, reason) of a line; the carriage return of a CRLF file ends up in the last field."""
+    if not line.endswith("\r"):
+        return split_line(line)
+    fields, reason = split_line(line[:-1])
+    return fields and [*fields[:-1], (fields[-1] or "") + "\r"], reason
+
+
+def split_line(line: str):
     """(fields, reason) by walking the line character by character."""
     fields, i, n = [], 0, len(line)
     reason = None
@@ -59,7 +67,7 @@ def _lines():
     rng = random.Random(7)
     pieces = ['a', '', '"x,y"', '""', '"q""q"', 'é', ' s ', 'ab"c', '"u"v', '"open']
     lines = list(good)
-    lines += [good[0] + "\r", good[0].replace(",10.00", ',"10.00"\r'), good[0] + ",", good[0].rsplit(",", 1)[0]]
+    lines += [good[0] + "\r", good[0].replace(",10.00", ',"10.00"\r'), good[0].replace(",10.00", ',"10.00"\r\r'), good[0].replace(",10.00", ",\r"), good[0].replace(",10.00", ',""\r'), good[0] + ",", good[0].rsplit(",", 1)[0]]
     for _ in range(300):
         k = rng.choice([20, 21, 21, 21, 22])
         lines.append(",".join(rng.choice(pieces) for _ in range(k)))
@@ -98,3 +106,11 @@ def test_lines_of_very_many_fields_are_listed(spark):
     found = csv_files.bad_csv_records(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
     assert {r.LineNo: r.Reason for r in found.collect()} == {
         2: "too many fields", 3: "too many fields", 4: "unclosed quote", 5: "text after quote"}
+
+
+def test_quoted_last_fields_of_crlf_files_are_good(spark):
+    # made-up record with every field in quotes
+    line = ",".join(f'"{v}"' for v in "1,O-1,1/3/2016,1/5/2016,Ground,C-1,Sam,Retail,US,Alton,Ohio,04301,North,P-1,Home,Desks,Desk,100.00,2,0.20,10.00".split(","))
+    df = spark.createDataFrame([("f", 1, HEADER + "\r"), ("f", 2, line + "\r")], "file_name string, line_no bigint, line string")
+    assert csv_files.bad_csv_records(df).isEmpty()
+    assert csv_files.stage_csv_strict(df).first().profit == "10.00\r"
