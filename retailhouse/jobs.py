@@ -23,6 +23,8 @@ from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.plans.store import work_root
 from retailhouse.plans import reports, staging
+from retailhouse.plans.published_star import PublishedStar
+from retailhouse.plans.repaired_star import RepairedStar
 from retailhouse.plans.warehouse import GoldBuild, Warehouse, build_summary
 from retailhouse.sources import csv_files, tables
 
@@ -189,6 +191,20 @@ def product_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFra
     return star_ops.product_attribute_conflicts(_star(spark, source_dir).dim_product)
 
 
+def repaired_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of a star that breaks no constraint: conflicts settled, unusable rows quarantined."""
+    t = warehouse_tables(spark, source_dir)
+    repaired = RepairedStar(spark, t.warehouse.root)
+    return star_ops.star_rows(repaired.build(t.silver, t.warehouse.latest_silver()).star)
+
+
+def gold_published_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The partner feed's star as last published, with the newest load in it."""
+    published = PublishedStar(spark, f"{work_root(spark)}/retailhouse/{_source_key(source_dir)}/partner")
+    published.apply(tables.partner_lines(spark, source_dir))
+    return published.rows()
+
+
 # --- KPI views and reports ----------------------------------------------------
 
 

@@ -25,6 +25,10 @@ from retailhouse.schemas import LOCATION_COLUMNS
 
 CUSTOMER_KEY = ["CustomerID", "CustomerName", "Segment"]
 PRODUCT_KEY = ["ProductID", "Category", "SubCategory", "ProductName"]
+STAR_ROW_COLUMNS = [
+    "RowID", "OrderID", "OrderDate", "ShipMode", *CUSTOMER_KEY, *LOCATION_COLUMNS,
+    *PRODUCT_KEY, "Sales", "Quantity", "Discount", "Profit",
+]
 
 
 class Star(NamedTuple):
@@ -146,16 +150,31 @@ def fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def dimensions(silver: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "dim_customer": dim_customer(silver),
+        "dim_product": dim_product(silver),
+        "dim_location": dim_location(silver),
+        "dim_ship_mode": dim_ship_mode(silver),
+        "dim_date": dim_date(silver),
+    }
+
+
 def build_star(silver: DataFrame) -> Star:
-    customers = dim_customer(silver)
-    products = dim_product(silver)
-    return Star(
-        dim_customer=customers,
-        dim_product=products,
-        dim_location=dim_location(silver),
-        dim_ship_mode=dim_ship_mode(silver),
-        dim_date=dim_date(silver),
-        fact_sales=fact_sales(silver, customers, products),
+    dims = dimensions(silver)
+    return Star(**dims, fact_sales=fact_sales(silver, dims["dim_customer"], dims["dim_product"]))
+
+
+def star_rows(star: Star) -> DataFrame:
+    """Every fact row with the attributes of its dimension rows in place of the keys."""
+    days = star.dim_date.select("DateKey", F.col("FullDate").alias("OrderDate"))
+    return (
+        star.fact_sales.join(days, "DateKey", "left")
+        .join(star.dim_ship_mode, "ShipModeKey", "left")
+        .join(star.dim_customer, "CustomerKey", "left")
+        .join(star.dim_location, "LocationKey", "left")
+        .join(star.dim_product, "ProductKey", "left")
+        .select(*STAR_ROW_COLUMNS)
     )
 
 
@@ -214,62 +233,70 @@ def gold_row_counts(star: Star) -> DataFrame:
     return out
 
 
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is null or shared with another row."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    bad = F.col(key).isNull() | (F.col("n") > 1)
-    return per_key.agg(F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).alias("Violations"))
+# Every declared constraint and its column. A pk or uq column must be present and unique,
+# an nn column present, and an fk column null or found in the key of the dimension named.
+CONSTRAINTS = {
+    ("silver_sales", "pk_rowid"): "RowID",
+    ("dim_customer", "pk_key"): "CustomerKey",
+    ("dim_customer", "uq_customerid"): "CustomerID",
+    ("dim_product", "pk_key"): "ProductKey",
+    ("dim_product", "uq_productid"): "ProductID",
+    ("dim_location", "pk_key"): "LocationKey",
+    ("dim_ship_mode", "pk_key"): "ShipModeKey",
+    ("dim_ship_mode", "uq_shipmode"): "ShipMode",
+    ("dim_date", "pk_key"): "DateKey",
+    ("dim_date", "nn_fulldate"): "FullDate",
+    ("fact_sales", "pk_rowid"): "RowID",
+    ("fact_sales", "nn_orderid"): "OrderID",
+    ("fact_sales", "nn_datekey"): "DateKey",
+    ("fact_sales", "fk_customer"): "CustomerKey",
+    ("fact_sales", "fk_product"): "ProductKey",
+    ("fact_sales", "fk_location"): "LocationKey",
+    ("fact_sales", "fk_ship_mode"): "ShipModeKey",
+    ("fact_sales", "fk_date"): "DateKey",
+}
+
+
+def _constrained_values(table: str, rows: DataFrame) -> DataFrame:
+    """(TableName, ConstraintName, Value, IsTarget): what a table's rows hold for each constraint.
+
+    A dimension key is also a target: a value that fact rows may refer to.
+    """
+    entries = []
 
+    def entry(owner: str, name: str, column: str, is_target: bool):
+        return F.struct(
+            F.lit(owner).alias("TableName"), F.lit(name).alias("ConstraintName"),
+            F.col(column).cast("string").alias("Value"), F.lit(is_target).alias("IsTarget"),
+        )
 
-def _null_violations(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(col).isNull()).alias("Violations"))
+    for (owner, name), column in CONSTRAINTS.items():
+        if owner == table:
+            value = entry(owner, name, column, False)
+            # a present value can break neither of these
+            entries.append(F.when(F.col(column).isNull(), value) if name.startswith("nn_") else value)
+        elif name.startswith("fk_") and CONSTRAINTS.get((table, "pk_key")) == column:
+            entries.append(entry(owner, name, column, True))
+    return rows.select(F.inline(F.array_compact(F.array(*entries))))
 
 
-def _fk_violations(fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Fact rows whose non-null key has no dimension row.
+def check_constraints(silver: DataFrame, star: Star) -> DataFrame:
+    """Violations of every declared key, not-null and foreign-key constraint; 18 rows.
 
-    Fact keys are counted per key first, so the anti join compares
-    dimension-sized inputs rather than the whole fact table.
+    Each table is read once. The values of all constraints are counted in one grouped
+    pass, combined on each task first, so a key that most fact rows share costs little.
     """
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n")
+    values = _constrained_values("silver_sales", silver)
+    for name in Star._fields:
+        values = values.unionByName(_constrained_values(name, getattr(star, name)))
+    per_value = values.groupBy("TableName", "ConstraintName", "Value").agg(
+        F.count_if(~F.col("IsTarget")).alias("n"), F.count_if("IsTarget").alias("targets")
+    )
+    refers = F.startswith(F.col("ConstraintName"), F.lit("fk_"))
+    missing = F.col("Value").isNull()
+    broken = F.when(refers, ~missing & (F.col("targets") == 0)).otherwise(missing | (F.col("n") > 1))
+    found = per_value.where(broken).groupBy("TableName", "ConstraintName").agg(F.sum("n").alias("Violations"))
+    declared = silver.sparkSession.createDataFrame(list(CONSTRAINTS), "TableName string, ConstraintName string")
+    return declared.join(found, ["TableName", "ConstraintName"], "left").select(
+        "TableName", "ConstraintName", F.coalesce("Violations", F.lit(0)).cast("bigint").alias("Violations")
     )
-    orphans = per_key.join(dim.select(key), key, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("Violations"))
-
-
-def check_constraints(silver: DataFrame, star: Star) -> DataFrame:
-    """Violations of every declared key, not-null and foreign-key constraint; 18 rows."""
-    fact = star.fact_sales
-    checks = [
-        ("silver_sales", "pk_rowid", _key_violations(silver, "RowID")),
-        ("dim_customer", "pk_key", _key_violations(star.dim_customer, "CustomerKey")),
-        ("dim_customer", "uq_customerid", _key_violations(star.dim_customer, "CustomerID")),
-        ("dim_product", "pk_key", _key_violations(star.dim_product, "ProductKey")),
-        ("dim_product", "uq_productid", _key_violations(star.dim_product, "ProductID")),
-        ("dim_location", "pk_key", _key_violations(star.dim_location, "LocationKey")),
-        ("dim_ship_mode", "pk_key", _key_violations(star.dim_ship_mode, "ShipModeKey")),
-        ("dim_ship_mode", "uq_shipmode", _key_violations(star.dim_ship_mode, "ShipMode")),
-        ("dim_date", "pk_key", _key_violations(star.dim_date, "DateKey")),
-        ("dim_date", "nn_fulldate", _null_violations(star.dim_date, "FullDate")),
-        ("fact_sales", "pk_rowid", _key_violations(fact, "RowID")),
-        ("fact_sales", "nn_orderid", _null_violations(fact, "OrderID")),
-        ("fact_sales", "nn_datekey", _null_violations(fact, "DateKey")),
-        ("fact_sales", "fk_customer", _fk_violations(fact, "CustomerKey", star.dim_customer)),
-        ("fact_sales", "fk_product", _fk_violations(fact, "ProductKey", star.dim_product)),
-        ("fact_sales", "fk_location", _fk_violations(fact, "LocationKey", star.dim_location)),
-        ("fact_sales", "fk_ship_mode", _fk_violations(fact, "ShipModeKey", star.dim_ship_mode)),
-        ("fact_sales", "fk_date", _fk_violations(fact, "DateKey", star.dim_date)),
-    ]
-    parts = [
-        df.select(
-            F.lit(table).alias("TableName"),
-            F.lit(name).alias("ConstraintName"),
-            F.col("Violations").cast("bigint").alias("Violations"),
-        )
-        for table, name, df in checks
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

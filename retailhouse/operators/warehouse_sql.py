@@ -378,6 +378,31 @@ SELECT Report, CAST(s AS {_MONEY}) AS ReportSales,
     CAST(s AS {_MONEY}) IS NOT DISTINCT FROM (CASE WHEN d THEN dated_sales ELSE all_sales END) AS Agrees
 FROM r, e"""
 
+REPAIRED_STAR_BUILD = """
+WITH judged AS (
+    SELECT *, row_number() OVER (PARTITION BY RowID ORDER BY LoadId DESC, LineNo DESC) AS copy FROM valid
+),
+usable AS (
+    SELECT * FROM judged WHERE copy = 1
+      AND OrderID IS NOT NULL AND OrderDate IS NOT NULL AND CustomerID IS NOT NULL AND ProductID IS NOT NULL
+      AND ShipMode IS NOT NULL AND Country IS NOT NULL AND City IS NOT NULL AND State IS NOT NULL
+      AND PostalCode IS NOT NULL AND Region IS NOT NULL
+)
+SELECT RowID, OrderID, OrderDate, ShipMode, CustomerID,
+       first_value(CustomerName) OVER customer AS CustomerName, first_value(Segment) OVER customer AS Segment,
+       Country, City, State, PostalCode, Region, ProductID,
+       first_value(Category) OVER product AS Category, first_value(SubCategory) OVER product AS SubCategory,
+       CanonicalProductName AS ProductName, Sales, Quantity, Discount, Profit
+FROM usable
+WINDOW customer AS (PARTITION BY CustomerID ORDER BY OrderDate DESC, RowID DESC),
+       product AS (PARTITION BY ProductID ORDER BY OrderDate DESC, RowID DESC)"""
+
+PUBLISHED_STAR_ROWS = """
+SELECT RowID, OrderID, FullDate AS OrderDate, ShipMode, CustomerID, CustomerName, Segment,
+       Country, City, State, PostalCode, Region, ProductID, Category, SubCategory, ProductName,
+       Sales, Quantity, Discount, Profit
+FROM dated"""
+
 # Query name -> SELECT over the chain's CTEs.
 SQL_QUERIES = {
     "bronze_append": BRONZE_APPEND,
@@ -399,6 +424,7 @@ SQL_QUERIES = {
     "warehouse_build": WAREHOUSE_BUILD,
     "star_schema_build": STAR_SCHEMA_BUILD,
     "check_constraints": CHECK_CONSTRAINTS,
+    "repaired_star_build": REPAIRED_STAR_BUILD,
     "fact_join_losses": FACT_JOIN_LOSSES,
     "customer_attribute_conflicts": CUSTOMER_ATTRIBUTE_CONFLICTS,
     "product_attribute_conflicts": PRODUCT_ATTRIBUTE_CONFLICTS,
@@ -432,12 +458,14 @@ SQL_QUERIES = {
 }
 
 
-def duckdb_statement(name: str) -> str:
-    """The full DuckDB statement of a query: the shared chain, then its SELECT.
-
-    A query with CTEs of its own continues the chain's WITH list.
-    """
-    body = SQL_QUERIES[name].lstrip()
+def over_warehouse(select: str) -> str:
+    """A SELECT over the chain's CTEs as a full statement; its own CTEs continue the WITH list."""
+    body = select.lstrip()
     if body.upper().startswith("WITH "):
         body = ",\n" + body[5:]
     return f"{WAREHOUSE_CHAIN}\n{body}"
+
+
+def duckdb_statement(name: str) -> str:
+    """The full DuckDB statement of a query."""
+    return over_warehouse(SQL_QUERIES[name])

@@ -7,9 +7,8 @@ Layout under a root folder (all writes follow :mod:`retailhouse.plans.store`):
 - ``silver/<build>``: a full silver rebuild, with its quality report in
   ``silver_quality/<build>`` and the bronze records it left out in
   ``silver_quarantine/<build>``; ``_manifests/silver_builds``.
-- ``gold/<build>/<table>``: the six star tables and ``_checks``;
-  ``_manifests/gold_builds`` records each build, its violations and whether
-  it was published. Readers of published gold take the newest published build.
+- ``gold/<build>/<table>``: the six star tables and ``_checks``, see
+  :mod:`retailhouse.plans.gold`.
 
 A run applies every pending load to bronze (in ascending load_id, in one
 job, using the closed form in :mod:`retailhouse.operators.bronze`), rebuilds
@@ -21,24 +20,15 @@ no new load changes nothing.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.operators.bronze import landed_records
+from retailhouse.plans.gold import GoldBuild, GoldStore
 from retailhouse.plans.store import Manifest, new_id
-from retailhouse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_TABLES
-
-
-class GoldBuild(NamedTuple):
-    build_id: str
-    star: star_ops.Star
-    checks: DataFrame
-    violations: int
-    published: bool
+from retailhouse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 
 class Warehouse:
@@ -51,10 +41,7 @@ class Warehouse:
             "load_id bigint, batch_id string, loaded_at timestamp, received bigint, appended bigint",
         )
         self.silver_builds = Manifest(spark, f"{m}/silver_builds", "build_id string, through_load bigint")
-        self.gold_builds = Manifest(
-            spark, f"{m}/gold_builds",
-            "build_id string, silver_build string, violations bigint, published boolean",
-        )
+        self.gold = GoldStore(spark, self.root)
 
     # --- bronze ------------------------------------------------------------
 
@@ -122,6 +109,11 @@ class Warehouse:
             return None
         return self.spark.read.parquet(self.silver_path(latest.build_id))
 
+    def latest_silver(self) -> str | None:
+        """The id of the newest silver build."""
+        latest = self._latest(self.silver_builds)
+        return None if latest is None else latest.build_id
+
     def rebuild_silver(self, force: bool = False) -> str:
         """Overwrite silver in full (as a new build) when bronze has new loads."""
         loads = self.bronze_loads.rows()
@@ -154,50 +146,11 @@ class Warehouse:
 
     # --- gold --------------------------------------------------------------
 
-    def _gold_tables(self, build_id: str) -> star_ops.Star:
-        base = f"{self.root}/gold/{build_id}"
-        return star_ops.Star(*[self.spark.read.parquet(f"{base}/{t}") for t in GOLD_TABLES])
-
     def build_gold(self, silver_build: str, force: bool = False) -> GoldBuild:
-        """Write the star to a new build, check it, and publish it only when valid."""
-        for row in reversed(self.gold_builds.rows()):
-            if row.silver_build == silver_build and not force:
-                return self._gold_build(row)
-            break
-        silver = self.spark.read.parquet(self.silver_path(silver_build))
-        build = new_id()
-        base = f"{self.root}/gold/{build}"
-        star = star_ops.build_star(silver)
-        for name in GOLD_TABLES:
-            table = getattr(star, name)
-            if name == "fact_sales":
-                table = table.sortWithinPartitions("DateKey")
-            table.write.parquet(f"{base}/{name}")
-        written = self._gold_tables(build)
-        star_ops.check_constraints(silver, written).coalesce(1).write.parquet(f"{base}/_checks")
-        checks = self.spark.read.parquet(f"{base}/_checks")
-        violations = checks.agg(F.sum("Violations")).first()[0] or 0
-        published = violations == 0
-        self.gold_builds.commit([(build, silver_build, int(violations), published)])
-        return GoldBuild(build, written, checks, int(violations), published)
-
-    def _gold_build(self, row) -> GoldBuild:
-        base = f"{self.root}/gold/{row.build_id}"
-        return GoldBuild(
-            row.build_id, self._gold_tables(row.build_id),
-            self.spark.read.parquet(f"{base}/_checks"), row.violations, row.published,
-        )
-
-    def latest_gold(self) -> GoldBuild | None:
-        latest = self._latest(self.gold_builds)
-        return None if latest is None else self._gold_build(latest)
-
-    def published_gold(self) -> GoldBuild | None:
-        """The newest build that passed every constraint, or None."""
-        for row in reversed(self.gold_builds.rows()):
-            if row.published:
-                return self._gold_build(row)
-        return None
+        """The star of a silver build, checked and published only when valid; built once."""
+        if self.gold.latest_source() == silver_build and not force:
+            return self.gold.latest()
+        return self.gold.build(self.spark.read.parquet(self.silver_path(silver_build)), silver_build)
 
     # --- end to end --------------------------------------------------------
 

@@ -16,6 +16,11 @@ def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_lines").select(*BRONZE_COLUMNS)
 
 
+def partner_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order-line records of the partner's feed, in the same columns."""
+    return read_table(spark, source_dir, "partner_lines").select(*BRONZE_COLUMNS)
+
+
 def csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Physical lines of raw CSV export files: (file_name, line_no, line)."""
     return read_table(spark, source_dir, "csv_lines").select("file_name", "line_no", "line")
