@@ -2,11 +2,12 @@
 
 The source folder holds the raw tables as Parquet (``order_lines``,
 ``csv_lines``, ``period_requests``, ``top_n_requests``). Jobs over the
-warehouse share one build per session and source folder: the first job
-runs the warehouse (bronze, silver and gold written under the cluster's
-``spark.checkpoint.dir``) and later jobs read those tables, so twenty
-reports do not each repeat the whole pipeline. The build is as durable as
-the shared folder: a lost executor costs a recomputed task, not a rebuild.
+warehouse share one build per source folder, kept under the cluster's
+``spark.checkpoint.dir``: the first job runs the warehouse and later jobs,
+also of later sessions, read its tables, so twenty reports do not each repeat
+the whole pipeline. Loads that arrive in between are applied by the next job.
+The build is as durable as the shared folder: a lost executor costs a
+recomputed task, not a rebuild.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ class Tables(NamedTuple):
         return self.gold.star
 
 
+#: Goes up when stored tables change in form or meaning, so that tables of an older form are not taken up.
+STORED_FORM = "form-2"
+
 _lock = threading.Lock()
 _built: dict[tuple[str, str], Tables] = {}
 
@@ -48,14 +52,24 @@ def _source_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the tables made from a source folder are kept between sessions."""
+    return f"{work_root(spark)}/retailhouse/{STORED_FORM}/{_source_key(source_dir)}"
+
+
 def warehouse_tables(spark: SparkSession, source_dir: str) -> Tables:
-    """Bronze, silver and the latest gold build for a source folder, built once per session."""
+    """Bronze, silver and the latest gold build for a source folder.
+
+    Tables that an earlier session left are taken up where it stopped, and loads that
+    arrived since the last call are applied first.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    lines = tables.order_lines(spark, source_dir)
     with _lock:
-        if key not in _built:
-            root = f"{work_root(spark)}/retailhouse/{_source_key(source_dir)}"
-            wh = Warehouse(spark, root)
-            gold = wh.run(tables.order_lines(spark, source_dir))
+        known = _built.get(key)
+        if known is None or known.warehouse.has_newer_loads(lines):
+            wh = known.warehouse if known else Warehouse(spark, warehouse_root(spark, source_dir))
+            gold = wh.run(lines)
             _built[key] = Tables(wh, wh.bronze(), wh.silver(), gold)
         return _built[key]
 
@@ -108,8 +122,10 @@ def flag_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_sales_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The silver table as last rebuilt from bronze."""
-    return warehouse_tables(spark, source_dir).silver
+    """Silver rebuilt in full from bronze, replacing the previous build."""
+    warehouse = warehouse_tables(spark, source_dir).warehouse
+    warehouse.rebuild_silver(force=True)
+    return warehouse.silver()
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,7 +216,7 @@ def repaired_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_published_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """The partner feed's star as last published, with the newest load in it."""
-    published = PublishedStar(spark, f"{work_root(spark)}/retailhouse/{_source_key(source_dir)}/partner")
+    published = PublishedStar(spark, f"{warehouse_root(spark, source_dir)}/partner")
     published.apply(tables.partner_lines(spark, source_dir))
     return published.rows()
 
@@ -373,7 +389,7 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _staging_root(spark: SparkSession, source_dir: str) -> str:
-    return f"{work_root(spark)}/retailhouse/{_source_key(source_dir)}/staging"
+    return f"{warehouse_root(spark, source_dir)}/staging"
 
 
 def stage_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:

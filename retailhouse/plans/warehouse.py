@@ -49,11 +49,25 @@ class Warehouse:
         return self.bronze_loads.read()
 
     def bronze(self) -> DataFrame:
-        batches = sorted({r.batch_id for r in self.bronze_loads.rows()})
+        """Every record that landed; of a load that two runs applied at once, the first commit counts."""
+        owner: dict[int, str] = {}
+        for row in self.bronze_loads.rows():
+            owner.setdefault(row.load_id, row.batch_id)
+        batches = sorted(set(owner.values()))
         if not batches:
             return self.spark.createDataFrame([], BRONZE_SCHEMA)
-        paths = [f"{self.root}/bronze/{b}" for b in batches]
-        return self.spark.read.schema(BRONZE_SCHEMA).parquet(*paths)
+        rows = self.spark.read.schema(BRONZE_SCHEMA).parquet(*[f"{self.root}/bronze/{b}" for b in batches])
+        if all(owner[r.load_id] == r.batch_id for r in self.bronze_loads.rows() if r.batch_id in batches):
+            return rows
+        owned = self.spark.createDataFrame(list(owner.items()), "load_id bigint, batch_id string")
+        batch = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        return rows.withColumn("batch_id", batch).join(owned, ["load_id", "batch_id"], "left_semi").select(*BRONZE_COLUMNS)
+
+    def has_newer_loads(self, order_lines: DataFrame) -> bool:
+        """Whether a load later than all applied ones has arrived; storage statistics let the scan skip old data."""
+        newest = max((r.load_id for r in self.bronze_loads.rows()), default=None)
+        newer = order_lines if newest is None else order_lines.where(F.col("load_id") > newest)
+        return not newer.select("load_id").isEmpty()
 
     def append_loads(self, order_lines: DataFrame) -> list[int]:
         """Append every load of ``order_lines`` not applied yet; returns their ids.

@@ -11,6 +11,7 @@ from retailhouse import jobs
 from retailhouse.operators import identity, star
 from retailhouse.plans.warehouse import Warehouse
 from retailhouse.sources import tables
+from tests.records import order_lines, record
 
 
 def _union_find(pairs):
@@ -87,3 +88,20 @@ def test_rerun_adds_nothing_and_old_loads_are_refused(spark, data_dir):
     late = lines.where(F.col("load_id") == 100).withColumn("load_id", F.lit(150).cast("bigint"))
     with pytest.raises(ValueError):
         wh.append_loads(late)
+
+
+def test_new_loads_show_up_and_a_new_session_resumes(spark):
+    # two made-up loads, the second written after the first was read
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    order_lines(spark, [record(1, 1)]).write.parquet(f"{source}/order_lines.parquet")
+    assert jobs.silver_sales_build(spark, source).count() == 1
+    order_lines(spark, [record(2, 1, row_id="2"), record(2, 2, row_id=None)]).write.mode("append").parquet(f"{source}/order_lines.parquet")
+    assert jobs.silver_sales_build(spark, source).count() == 2 and jobs.fact_sales(spark, source).count() == 2
+    root = jobs.warehouse_tables(spark, source).warehouse.root
+    later = Warehouse(spark, root)
+    assert later.append_loads(tables.order_lines(spark, source)) == [] and later.silver().count() == 2
+    # two sessions that applied the same load at once
+    batch = "both"
+    later.bronze().where("load_id = 2").write.parquet(f"{root}/bronze/{batch}")
+    later.bronze_loads.commit([(2, batch, None, 2, 2), (3, batch, None, 0, 0)])
+    assert Warehouse(spark, root).bronze().count() == 3
