@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.llm.simhash import block_keys, near_bits, with_simhash
-from retailhouse.llm.scratch import written
+from retailhouse.llm.scratch import without_ids, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -91,4 +91,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows with a null id are kept."""
-    return docs.join(contaminated(docs, benchmark, similarity).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, contaminated(docs, benchmark, similarity).select("doc_id").distinct())

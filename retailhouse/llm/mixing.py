@@ -195,7 +195,10 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` as the mix of its sources takes them: a document stands in it as often as it is used.
 
     Documents that the mix does not use are left out; so are those of 0 words when
-    their source is cut down. ``doc_id`` must be unique for repeated rows to count once.
+    their source is cut down. Rows that repeat a ``doc_id`` stand in it equally often, as
+    often as the one used most; so do all rows with a null id.
     """
-    uses = mix_documents(docs, F.array("source"), word_count(F.col("text")), seed=seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(uses, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    uses = mix_documents(docs, F.array("source"), word_count(F.col("text")), seed=seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    whole = docs.select(F.struct("*").alias("doc"))
+    used = whole.join(uses, F.col("doc.doc_id").eqNullSafe(uses["doc_id"])).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return used.select("doc.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.llm.links import similar_groups
-from retailhouse.llm.scratch import written
+from retailhouse.llm.scratch import without_ids, written
 from retailhouse.llm.words import mix, occurrence_cells, shingle_hashes, slices, word_hashes
 
 COORDINATES = 64
@@ -219,7 +219,8 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     """
     groups = near_duplicate_groups(docs, similarity=similarity)
     dropped = groups.where("group_id <> doc_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = without_ids(docs, dropped)
     repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionAll(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    listed = repeated.select(F.col("doc_id").alias("listed"))
+    once = kept.join(listed, kept["doc_id"] == listed["listed"], "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(kept, repeated).unionAll(once)

@@ -84,8 +84,10 @@ def shared_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words
     """(doc_id, start_word, n_words, first_doc_id, removed), one row for each shared passage of each document.
 
     start_word counts the text's words from 0, n_words covers the whole paragraphs of
-    the passage. first_doc_id is the smallest id among the documents that hold a part of
-    it; that document keeps the passage, and it is removed from the others. A text that
+    the passage. first_doc_id is the smallest id among the documents that hold all its
+    paragraphs, or similar ones; that document keeps the passage, and it is removed from the
+    others. Where the next paragraphs have another keeper, a new passage begins, so one copy
+    of each paragraph always stays. ``least_words`` counts neighbouring passages together. A text that
     is null, empty or unlike all others has no rows. Rows with a null id are left out, and
     rows that repeat an id do not make a passage shared.
     """
@@ -105,7 +107,10 @@ def shared_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words
         own = texts.join(listed, "doc_id").select("text", "listed").mapInArrow(_profiles, "node long, profile binary")
         return written(own.dropDuplicates(["node"]), "profiles")
 
-    labels, _ = similar_groups(members.select("bucket", F.col("content").alias("node"), F.lit(0).cast("long").alias("bits")), 0, profiled, *exact_comparisons(similarity))
+    # built once for all paragraphs that may be compared, as it takes a pass over the texts
+    profiles = profiled(members.select(F.col("content").alias("node")).distinct())
+    nodes = members.select("bucket", F.col("content").alias("node"), F.lit(0).cast("long").alias("bits"))
+    labels, _ = similar_groups(nodes, 0, lambda wanted: profiles.join(wanted, "node"), *exact_comparisons(similarity))
     holders = written(
         paragraphs.groupBy("content").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
         .join(labels.withColumnRenamed("node", "content"), "content", "left").where("lo <> hi or group is not null"), "holders")
@@ -115,10 +120,10 @@ def shared_passages(docs: DataFrame, similarity: float = SIMILARITY, least_words
 
     in_order = Window.partitionBy("doc_id").orderBy("start_word")
     found = paragraphs.select("doc_id", "start_word", "n_words", "content").join(shared, "content").dropDuplicates(["doc_id", "start_word"])
-    runs = (
-        found.withColumn("gap", F.coalesce(F.col("start_word") != F.lag(F.col("start_word") + F.col("n_words")).over(in_order), F.lit(True)))
-        .withColumn("run", F.sum(F.col("gap").cast("int")).over(in_order))
-        .groupBy("doc_id", "run").agg(F.min("start_word").alias("start_word"), F.sum("n_words").cast("int").alias("n_words"), F.min("first").alias("first_doc_id"))
-    )
-    return runs.where(F.col("n_words") >= least_words).select(
-        "doc_id", "start_word", "n_words", "first_doc_id", (F.col("first_doc_id") != F.col("doc_id")).alias("removed"))
+    follows = F.col("start_word") == F.lag(F.col("start_word") + F.col("n_words")).over(in_order)
+    same_keeper = F.col("first") == F.lag("first").over(in_order)
+    numbered = lambda goes_on: F.sum(F.when(goes_on, 0).otherwise(1)).over(in_order)
+    runs = found.select("*", numbered(follows).alias("run"), numbered(follows & same_keeper).alias("passage"))
+    long_enough = runs.withColumn("in_run", F.sum("n_words").over(Window.partitionBy("doc_id", "run"))).where(F.col("in_run") >= least_words)
+    passages = long_enough.groupBy("doc_id", "passage").agg(F.min("start_word").alias("start_word"), F.sum("n_words").cast("int").alias("n_words"), F.first("first").alias("first_doc_id"))
+    return passages.select("doc_id", "start_word", "n_words", "first_doc_id", (F.col("first_doc_id") != F.col("doc_id")).alias("removed"))

@@ -20,3 +20,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``ids`` (doc_id); rows with a null id stay, and no column changes."""
+    listed = ids.select(ids["doc_id"].alias("listed"))
+    return docs.join(listed, docs["doc_id"] == listed["listed"], "left_anti")

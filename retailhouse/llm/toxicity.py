@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.llm.ordinal import fit, sigmoid
+from retailhouse.llm.scratch import without_ids
 from retailhouse.llm.words import slices, text_bytes
 
 FEATURES = 1 << 18
@@ -172,4 +173,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``docs`` without the documents predicted toxic; rows with a null id are kept."""
     toxic = toxicity_scores(docs, labels, threshold).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, toxic)
