@@ -24,6 +24,7 @@ from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.plans.store import work_root
 from retailhouse.plans import reports, staging
+from retailhouse.plans.profile_history import ProfileHistory
 from retailhouse.plans.published_star import PublishedStar
 from retailhouse.plans.repaired_star import RepairedStar
 from retailhouse.plans.warehouse import GoldBuild, Warehouse, build_summary
@@ -155,6 +156,13 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.column_profile(tables.order_lines(spark, source_dir))
 
 
+def column_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fields' profile after every load, with estimated distinct values."""
+    profiles = ProfileHistory(spark, warehouse_root(spark, source_dir))
+    profiles.apply(tables.order_lines(spark, source_dir))
+    return profiles.history()
+
+
 # --- gold -------------------------------------------------------------------
 
 
@@ -471,3 +479,9 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs that share orders, with their lift."""
     st = _star(spark, source_dir)
     return behaviour.products_bought_together(st.fact_sales, st.dim_product)
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked by sales and sorted into classes A, B and C by their share."""
+    st = _star(spark, source_dir)
+    return behaviour.product_abc_classes(st.fact_sales, st.dim_product)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailhouse.functions import ratio
+from retailhouse.operators.ranking import with_ranks
 
 _MONEY_SUM = "decimal(28,4)"
 
@@ -96,3 +97,23 @@ def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
             "ProductA", "ProductB", "OrdersTogether", "OrdersA", "OrdersB",
             (F.col("OrdersTogether") * n / (F.col("OrdersA").cast("double") * F.col("OrdersB"))).alias("Lift"))
     )
+
+
+def product_abc_classes(fact: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Products ranked by sales, with the share that they and all better ones make, and a class by that share.
+
+    A product is A while the better-ranked ones make less than ``a_percent`` of all sales,
+    B while they make less than ``b_percent``, and C after that. Shares are compared exactly.
+    """
+    per_key = fact.groupBy("ProductKey").agg(F.sum("Sales").alias("sales"))
+    totals = per_key.join(products.select("ProductKey", "ProductID"), "ProductKey").groupBy("ProductID").agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(28,4)").alias("TotalSales")
+    )
+    ranked = with_ranks(totals, [], [F.desc("TotalSales"), F.asc("ProductID")], total="TotalSales")
+    all_sales = F.lit(ranked.agg(F.sum("TotalSales")).first()[0]).cast("decimal(28,4)")
+    before = F.col("Before").cast("decimal(28,4)")
+    return ranked.select(
+        "ProductID", "TotalSales", F.col("Rank").cast("bigint").alias("SalesRank"),
+        ratio(before + F.col("TotalSales"), all_sales).alias("CumulativeShare"),
+        F.when(before * 100 < all_sales * a_percent, "A").when(before * 100 < all_sales * b_percent, "B").otherwise("C").alias("AbcClass"),
+    )

@@ -11,6 +11,12 @@ from retailhouse.schemas import RAW_FIELDS
 RECORD_ROW = "(record)"
 
 
+def field_values(records: DataFrame, *keep: str) -> DataFrame:
+    """(ColumnName, value) of every raw field of every record, with the columns in ``keep``."""
+    fields = [F.struct(F.lit(name).alias("ColumnName"), F.col(name).alias("value")) for name in RAW_FIELDS]
+    return records.select(*keep, F.inline(F.array(*fields)))
+
+
 def column_profile(records: DataFrame) -> DataFrame:
     """Per raw field: nulls, blanks and distinct non-null values; plus a whole-record row.
 
@@ -19,16 +25,7 @@ def column_profile(records: DataFrame) -> DataFrame:
     task before anything is shuffled. The whole-record row counts distinct
     combinations of the 21 fields, with nulls equal to each other.
     """
-    pairs = records.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("ColumnName"), F.col(name).alias("value"))
-                    for name in RAW_FIELDS
-                ]
-            )
-        )
-    )
+    pairs = field_values(records)
     per_value = pairs.groupBy("ColumnName", "value").agg(F.count(F.lit(1)).alias("n"))
     fields = per_value.groupBy("ColumnName").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("Nulls"),

@@ -397,6 +397,21 @@ FROM usable
 WINDOW customer AS (PARTITION BY CustomerID ORDER BY OrderDate DESC, RowID DESC),
        product AS (PARTITION BY ProductID ORDER BY OrderDate DESC, RowID DESC)"""
 
+PRODUCT_ABC_CLASSES = """
+WITH totals AS (
+    SELECT ProductID, CAST(coalesce(sum(Sales), 0) AS DECIMAL(28,4)) AS TotalSales FROM fact GROUP BY ProductID
+),
+ranked AS (
+    SELECT *, row_number() OVER (ORDER BY TotalSales DESC, ProductID) AS SalesRank,
+        sum(TotalSales) OVER (ORDER BY TotalSales DESC, ProductID) AS upto, sum(TotalSales) OVER () AS everything
+    FROM totals
+)
+SELECT ProductID, TotalSales, SalesRank,
+       CASE WHEN everything <> 0 THEN CAST(upto AS DOUBLE) / CAST(everything AS DOUBLE) END AS CumulativeShare,
+       CASE WHEN 100 * (upto - TotalSales) < 80 * everything THEN 'A'
+            WHEN 100 * (upto - TotalSales) < 95 * everything THEN 'B' ELSE 'C' END AS AbcClass
+FROM ranked"""
+
 PUBLISHED_STAR_ROWS = """
 SELECT RowID, OrderID, FullDate AS OrderDate, ShipMode, CustomerID, CustomerName, Segment,
        Country, City, State, PostalCode, Region, ProductID, Category, SubCategory, ProductName,
@@ -425,6 +440,7 @@ SQL_QUERIES = {
     "star_schema_build": STAR_SCHEMA_BUILD,
     "check_constraints": CHECK_CONSTRAINTS,
     "repaired_star_build": REPAIRED_STAR_BUILD,
+    "product_abc_classes": PRODUCT_ABC_CLASSES,
     "fact_join_losses": FACT_JOIN_LOSSES,
     "customer_attribute_conflicts": CUSTOMER_ATTRIBUTE_CONFLICTS,
     "product_attribute_conflicts": PRODUCT_ATTRIBUTE_CONFLICTS,
