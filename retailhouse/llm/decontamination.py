@@ -27,9 +27,14 @@ RADIUS = 15
 MOST_SENT = 500_000
 
 
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+
+
 def normal_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; in Chinese and Japanese, each character."""
+    between = rf"[^\p{{L}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), between), lambda w: w != "")
 
 
 def _shingle_key(words: Column, at: Column) -> Column:

@@ -73,12 +73,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     ``vectors`` has vec_id and embedding, all of one length. score is the cosine of the
     original vectors; equal scores are ranked by vec_id. With fewer than ``k`` others, all
     are returned. Vectors that are null, zero, or hold a null, infinite or undefined number
-    take no part, nor do rows with a null id. A row is never its own neighbour, nor are rows
-    that repeat its id.
+    take no part, nor do rows with a null id. An id that is repeated counts once, with its
+    smallest vector, and a row is never its own neighbour.
     """
     v = F.col("embedding")
     sound = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & sound).select(F.col("vec_id").cast("long").alias("vec_id"), v.cast("array<double>").alias("embedding"), is_query.alias("asks"))
+    rows = rows.groupBy("vec_id").agg(F.min(F.struct("embedding", "asks")).alias("row")).select("vec_id", "row.*")
     counts = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if("asks").alias("asking")).first()
     blocks, query_blocks = (max(1, -(-n // BLOCK_ROWS)) for n in counts)
     dealt = lambda seed, n: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")

@@ -1,7 +1,8 @@
 """Word and shingle hashes of whole Arrow batches, computed with array arithmetic.
 
 A word is a run of ASCII letters and digits or of any non-ASCII characters,
-compared without regard to case; everything else separates words. The bytes of
+compared without regard to case; everything else separates words. Chinese and
+Japanese do not put spaces between words, so each of their characters is a word. The bytes of
 many texts are hashed at once by a polynomial over the buffer, so no Python code
 runs per word. Batches are worked through in slices of about a megabyte, which
 bounds the memory of a task however long the texts are in sum.
@@ -96,6 +97,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, bounds = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
     inside = _IS_WORD[raw]
     starts = run_starts(raw, bounds, inside)
+    # the first of the three bytes of a character from U+3000 to U+9FFF
+    alone = np.flatnonzero((raw >= 0xE3) & (raw <= 0xE9))
+    if len(alone):
+        after = alone[alone + 3 < len(raw)] + 3
+        starts = np.union1d(starts, np.concatenate([alone, after[inside[after]]]))
     return run_hashes(raw, inside, starts), np.searchsorted(starts, bounds).astype(np.int64)
 
 
