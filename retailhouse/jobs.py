@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retailhouse.operators import analytics, behaviour, bronze as bronze_ops, identity, kpis, load_history, profile
 from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
-from retailhouse.plans.store import work_root
+from retailhouse.plans.store import new_id, work_root
 from retailhouse.plans import reports, staging
 from retailhouse.plans.profile_history import ProfileHistory
 from retailhouse.plans.published_star import PublishedStar
@@ -460,6 +460,31 @@ def report_suite_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def report_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared and written type of every column of the published reports, which are published first if need be."""
+    out = f"{warehouse_tables(spark, source_dir).warehouse.root}/reports"
+    if reports.published_run(spark, out) is None:
+        report_suite_publish(spark, source_dir)
+    rows = reports.column_agreement(spark, reports.published_run(spark, out))
+    return spark.createDataFrame(rows, "Report string, ColumnName string, DeclaredType string, WrittenType string, Agrees boolean")
+
+
+def restated_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales and profit as reported, and as they would be had re-sent corrections counted.
+
+    The restated silver takes the last record sent for each row id, also those that bronze
+    skipped. It is a table of its own; bronze and the published tables stay as they are.
+    """
+    t = warehouse_tables(spark, source_dir)
+    path = f"{t.warehouse.root}/restated_silver/{new_id()}"
+    silver_ops.silver_sales(tables.order_lines(spark, source_dir)).write.parquet(path)
+    restated = star_ops.build_star(spark.read.parquet(path))
+    return load_history.restated_monthly_sales(
+        kpis.monthly_sales_kpi(t.star.fact_sales, t.star.dim_date),
+        kpis.monthly_sales_kpi(restated.fact_sales, restated.dim_date),
+    )
+
+
 # --- behaviour ----------------------------------------------------------------
 
 

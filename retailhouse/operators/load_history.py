@@ -62,3 +62,22 @@ def ignored_corrections(order_lines: DataFrame, bronze: DataFrame) -> DataFrame:
         )
         .where("ChangedFields > 0")
     )
+
+
+def restated_monthly_sales(reported: DataFrame, restated: DataFrame) -> DataFrame:
+    """Monthly sales and profit of two monthly KPI views side by side, with the change from the first to the second.
+
+    A month that one view lacks has nulls on that side, which count as 0 in the changes.
+    """
+    month = ["YearNumber", "MonthNumber"]
+    sides = [
+        view.select(*month, F.col("TotalSales").alias(f"{name}Sales"), F.col("TotalProfit").alias(f"{name}Profit"))
+        for name, view in (("Reported", reported), ("Restated", restated))
+    ]
+
+    def change(what: str):
+        after, before = (F.coalesce(F.col(f"{side}{what}"), F.lit(0)) for side in ("Restated", "Reported"))
+        return (after - before).cast("decimal(28,4)").alias(f"{what}Change")
+
+    columns = [c for what in ("Sales", "Profit") for c in (F.col(f"Reported{what}"), F.col(f"Restated{what}"), change(what))]
+    return sides[0].join(sides[1], month, "full").select(*month, *columns)

@@ -2,21 +2,25 @@
 
 All 22 reports read the same star tables, so the star is built once. Each
 report is written to ``<out>/<run>/<report>``; the run becomes current only
-when the manifest records it after every report has been written, so a
-reader never sees a half-published set. ``current_report`` reads the
-newest complete run.
+when the manifest records it after every report has been written with the
+columns that its readers rely on, so a reader never sees a half-published
+set or one of another form. ``current_report`` reads the newest complete run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailhouse.operators import analytics, kpis
 from retailhouse.operators.star import Star
 from retailhouse.plans.store import Manifest, new_id
+from retailhouse.schemas import REPORT_COLUMNS
+
+REPORTS_AT_ONCE = 4
 
 
 def report_builders(
@@ -64,20 +68,48 @@ def publish_reports(
     """Write every report, commit the run, and return (Report, Rows) per report."""
     run = new_id()
     base = f"{out.rstrip('/')}/{run}"
-    counts = []
-    for name, build in report_builders(star, period_requests, top_n_requests).items():
+    builders = report_builders(star, period_requests, top_n_requests)
+
+    def publish(name: str) -> tuple[str, int]:
         path = f"{base}/{name}"
         # A sorted report is range-partitioned, so its numbered part files
         # hold the rows in order.
-        build().write.parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        builders[name]().write.parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    # reports are small, so several at a time keep the cluster busy
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        counts = list(pool.map(publish, builders))
+    for report, column, declared, written, agrees in column_agreement(spark, base):
+        if not agrees:
+            raise TypeError(f"report {report}, column {column}: declared {declared}, written {written}; nothing was published")
     Manifest(spark, f"{out.rstrip('/')}/_manifest", "run string").commit([(run,)])
     return spark.createDataFrame(counts, "Report string, Rows bigint")
 
 
+def column_agreement(spark: SparkSession, run: str) -> list[tuple[str, str, str | None, str | None, bool]]:
+    """(report, column, declared type, written type, agrees) of every column that a run's reports declare or hold."""
+    rows = []
+    for report, columns in REPORT_COLUMNS.items():
+        declared, written = (
+            {field.name: field.dataType.simpleString() for field in schema}
+            for schema in (StructType.fromDDL(columns), spark.read.parquet(f"{run}/{report}").schema)
+        )
+        for name in dict.fromkeys([*declared, *written]):
+            types = declared.get(name), written.get(name)
+            rows.append((report, name, *types, types[0] == types[1]))
+    return rows
+
+
+def published_run(spark: SparkSession, out: str) -> str | None:
+    """The folder of the newest fully published run."""
+    rows = Manifest(spark, f"{out.rstrip('/')}/_manifest", "run string").rows()
+    return f"{out.rstrip('/')}/{rows[-1].run}" if rows else None
+
+
 def current_report(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A report from the newest fully published run."""
-    rows = Manifest(spark, f"{out.rstrip('/')}/_manifest", "run string").rows()
-    if not rows:
+    run = published_run(spark, out)
+    if run is None:
         raise FileNotFoundError(f"no published reports under {out}")
-    return spark.read.parquet(f"{out.rstrip('/')}/{rows[-1].run}/{name}")
+    return spark.read.parquet(f"{run}/{name}")

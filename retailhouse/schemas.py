@@ -64,3 +64,58 @@ GOLD_TABLES = [
     "dim_customer", "dim_product", "dim_location", "dim_ship_mode",
     "dim_date", "fact_sales",
 ]
+
+# Columns that readers of each published report rely on.
+REPORT_COLUMNS = {
+    "monthly_sales_kpi":
+        "YearNumber int, MonthNumber int, MonthName string, OrderCount bigint, "
+        "TotalSales decimal(28,4), TotalProfit decimal(28,4), TotalQuantity bigint, "
+        "AvgDiscount double, ProfitMargin double",
+    "customer_profitability":
+        "CustomerKey bigint, CustomerID string, CustomerName string, Segment string, "
+        "OrderCount bigint, TotalSales decimal(28,4), TotalProfit decimal(28,4), "
+        "ProfitMargin double",
+    "sales_kpis_by_period":
+        "RequestId bigint, TotalSales decimal(28,4), TotalProfit decimal(28,4), "
+        "TotalQuantity bigint, OrderCount bigint, PriorPeriodSales decimal(28,4), "
+        "SalesGrowthPct double",
+    "top_products_by_profit":
+        "RequestId bigint, Rank int, ProductName string, Category string, SubCategory string, "
+        "TotalProfit decimal(28,4), TotalSales decimal(28,4)",
+    "category_profit_health":
+        "Category string, TotalSales decimal(28,4), TotalProfit decimal(28,4), ProfitHealth string",
+    "worst_subcategories": "SubCategory string, TotalProfit decimal(28,4)",
+    "segment_performance": "Segment string, AvgSalePerTransaction double, TotalProfit decimal(28,4)",
+    "high_sales_low_profit_states": "State string, TotalSales decimal(28,4), TotalProfit decimal(28,4)",
+    "above_average_products": "ProductName string, TotalSales decimal(28,4)",
+    "above_average_categories": "Category string, TotalProfit decimal(28,4)",
+    "top_products_per_category":
+        "Category string, ProductName string, TotalSales decimal(28,4), SalesRank int",
+    "best_margin_product_per_category":
+        "Category string, ProductName string, TotalProfit decimal(28,4), TotalSales decimal(28,4), "
+        "ProfitMargin double",
+    "discount_bands":
+        "DiscountBand string, LineCount bigint, TotalSales decimal(28,4), TotalProfit decimal(28,4)",
+    "above_average_segments": "Segment string, TotalProfit decimal(28,4), AvgAcrossSegments double",
+    "repeat_vs_one_time":
+        "CustomerType string, NumCustomers bigint, AvgSalesPerCustomer double, "
+        "AvgProfitPerCustomer double",
+    "top_customers":
+        "Rank int, CustomerID string, CustomerName string, Segment string, OrderCount bigint, "
+        "TotalSales decimal(28,4), TotalProfit decimal(28,4)",
+    "above_average_customers": "CustomerName string, Segment string",
+    "ship_mode_performance":
+        "ShipMode string, LineCount bigint, AvgDiscount double, TotalProfit decimal(28,4)",
+    "monthly_trend":
+        "YearNumber int, MonthNumber int, MonthName string, OrderCount bigint, "
+        "TotalSales decimal(28,4), TotalProfit decimal(28,4), TotalQuantity bigint, "
+        "AvgDiscount double, ProfitMargin double",
+    "yearly_growth":
+        "YearNumber int, TotalSales decimal(28,4), TotalProfit decimal(28,4), "
+        "PriorYearSales decimal(28,4), SalesGrowthPct double",
+    "state_sales_gap":
+        "State string, TotalSales decimal(28,4), NextHighestState decimal(28,4), "
+        "GapToNextHighest decimal(28,4)",
+    "quarterly_trend":
+        "YearNumber int, QuarterNumber int, TotalSales decimal(28,4), TotalProfit decimal(28,4)",
+}
