@@ -26,7 +26,8 @@ def load_profiles(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Records"),
         F.count_if(value.isNull()).alias("Nulls"),
         F.count_if(trim_spaces(value) == "").alias("Blanks"),
-        F.hll_sketch_agg(value, SKETCH_SIZE).alias("Sketch"),
+        # a sketch passes over empty texts, so every text gets a character in front
+        F.hll_sketch_agg(F.concat(F.lit("="), value), SKETCH_SIZE).alias("Sketch"),
     )
 
 

@@ -60,7 +60,7 @@ def test_orders_of_several_days_count_once_per_period(spark):
 
 
 def test_profiles_add_up_load_by_load(spark):
-    lines = [record(load, n, row_id=str(load * n), city=[None, " ", "x"][n % 3], state=None) for load in (1, 2, 5, 7) for n in range(1, 300)]
+    lines = [record(load, n, row_id=str(load * n), city=[None, " ", "x"][n % 3], segment="", state=None) for load in (1, 2, 5, 7) for n in range(1, 300)]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for upto in (2, 2, 7):  # the second run finds nothing new
         ProfileHistory(spark, root).apply(order_lines(spark, [r for r in lines if r[-3] <= upto]))
@@ -68,6 +68,6 @@ def test_profiles_add_up_load_by_load(spark):
     assert len(found) == 4 * 21
     for (load, name), (records, nulls, blanks, distinct) in found.items():
         values = [r[RAW_FIELDS.index(name)] for r in lines if r[-3] <= load]
-        assert (records, nulls, blanks) == (len(values), values.count(None), values.count(" "))
+        assert (records, nulls, blanks) == (len(values), values.count(None), values.count(" ") + values.count(""))
         exact = len(set(values) - {None})
         assert abs(distinct - exact) <= 0.05 * exact
