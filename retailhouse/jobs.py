@@ -13,17 +13,22 @@ recomputed task, not a rebuild.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import threading
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailhouse import schemas
+from retailhouse.functions import calendar, keys, parse, text
 from retailhouse.operators import analytics, behaviour, bronze as bronze_ops, identity, kpis, load_history, profile
 from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.plans.store import new_id, work_root
-from retailhouse.plans import reports, staging
+from retailhouse.plans import gold as gold_plan, profile_history, published_star, repaired_star, reports, staging
+from retailhouse.plans import warehouse as warehouse_plan
 from retailhouse.plans.profile_history import ProfileHistory
 from retailhouse.plans.published_star import PublishedStar
 from retailhouse.plans.repaired_star import RepairedStar
@@ -42,8 +47,11 @@ class Tables(NamedTuple):
         return self.gold.star
 
 
-#: Goes up when stored tables change in form or meaning, so that tables of an older form are not taken up.
-STORED_FORM = "form-2"
+#: The modules that decide what the stored tables hold.
+_RULES = (
+    schemas, text, parse, keys, calendar, bronze_ops, silver_ops, star_ops,
+    profile, profile_history, warehouse_plan, gold_plan, published_star, repaired_star,
+)
 
 _lock = threading.Lock()
 _built: dict[tuple[str, str], Tables] = {}
@@ -53,9 +61,19 @@ def _source_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+@cache
+def _rules_key() -> str:
+    return hashlib.sha1("".join(inspect.getsource(module) for module in _RULES).encode()).hexdigest()[:16]
+
+
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the tables made from a source folder are kept between sessions."""
-    return f"{work_root(spark)}/retailhouse/{STORED_FORM}/{_source_key(source_dir)}"
+    """Where the tables made from a source folder are kept between sessions.
+
+    Tables are taken up only by the rules that made them: a library with other rules starts
+    anew from the loads in the source folder. A warehouse that must outlive that, or its
+    source, is a :class:`Warehouse` with a root of its own.
+    """
+    return f"{work_root(spark)}/retailhouse/{_rules_key()}/{_source_key(source_dir)}"
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> Tables:

@@ -66,5 +66,7 @@ class ProfileHistory:
         """(LoadId, ColumnName, Records, Nulls, Blanks, ApproxDistinctValues) after each load."""
         paths = [r.path for r in self.runs.rows()]
         rows = self.spark.read.schema(_PROFILE).parquet(*paths) if paths else self.spark.createDataFrame([], _PROFILE)
+        # two sessions may have profiled the same loads at once
+        rows = rows.dropDuplicates(["LoadId", "ColumnName"])
         estimate = F.hll_sketch_estimate("Sketch").cast("double").alias("ApproxDistinctValues")
         return rows.select("LoadId", "ColumnName", "Records", "Nulls", "Blanks", estimate)

@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, the same in every session.
 
-    Where the setting is missing, as in tests, the folder given to ``setCheckpointDir`` serves,
-    which Spark makes anew for each session.
+    Spark makes a folder of its own below it for each session. A session that was given
+    another folder by ``setCheckpointDir``, as tests are, works in that one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or "").rstrip("/")
+    own = spark.sparkContext.getCheckpointDir()
+    if not shared and not own:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
-    return root.rstrip("/")
+    if shared and (not own or own.rsplit("/", 1)[0].endswith(shared.removeprefix("file:"))):
+        return shared
+    return own.rstrip("/")
 
 
 def new_id() -> str:
@@ -40,8 +43,8 @@ def new_id() -> str:
 class Manifest:
     """An append-only log of commits, stored as a Parquet table.
 
-    Each commit appends one small file holding the rows given. ``read``
-    returns every committed row; a crashed commit leaves no row. A table has
+    Each commit adds one small file, in a folder of its own so that two sessions
+    can commit at once. ``read`` returns every committed row; a crashed commit leaves no row. A table has
     one writer at a time, so the writer keeps the rows it has read and
     committed in memory instead of listing the folder again.
     """
@@ -56,14 +59,14 @@ class Manifest:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         full = [tuple(r) + (now,) for r in rows]
         df = self.spark.createDataFrame(full, f"{self.schema}, committed_at timestamp")
-        df.coalesce(1).write.mode("append").parquet(self.path)
+        df.coalesce(1).write.parquet(f"{self.path}/{new_id()}")
         if self._cached is not None:
             self._cached.extend(df.collect())
 
     def read(self) -> DataFrame:
         schema = f"{self.schema}, committed_at timestamp"
         try:
-            return self.spark.read.schema(schema).parquet(self.path)
+            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
         except Exception as exc:  # the folder does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
