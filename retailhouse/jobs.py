@@ -237,7 +237,7 @@ def repaired_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of a star that breaks no constraint: conflicts settled, unusable rows quarantined."""
     t = warehouse_tables(spark, source_dir)
     repaired = RepairedStar(spark, t.warehouse.root)
-    return star_ops.star_rows(repaired.build(t.silver, t.warehouse.latest_silver()).star)
+    return star_ops.star_rows(repaired.build(t.silver, t.warehouse.silver_source()).star)
 
 
 def gold_published_star(spark: SparkSession, source_dir: str) -> DataFrame:

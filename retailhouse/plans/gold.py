@@ -34,10 +34,10 @@ class GoldStore:
         self.folder = f"{root.rstrip('/')}/{name}"
         self.builds = Manifest(
             spark, f"{root.rstrip('/')}/_manifests/{name}_builds",
-            "build_id string, silver_build string, violations bigint, published boolean",
+            "build_id string, source string, violations bigint, published boolean",
         )
 
-    def build(self, silver: DataFrame, silver_build: str) -> GoldBuild:
+    def build(self, silver: DataFrame, source: str) -> GoldBuild:
         """Write the star of ``silver``, check it, and publish it only when nothing is violated.
 
         Dimensions are written at the same time, as each is too small to keep a cluster busy,
@@ -58,7 +58,7 @@ class GoldStore:
         star_ops.check_constraints(silver, star).coalesce(1).write.parquet(f"{base}/_checks")
         checks = self.spark.read.parquet(f"{base}/_checks")
         violations = int(checks.agg(F.sum("Violations")).first()[0])
-        self.builds.commit([(build, silver_build, violations, violations == 0)])
+        self.builds.commit([(build, source, violations, violations == 0)])
         return GoldBuild(build, star, checks, violations, violations == 0)
 
     def _tables(self, build_id: str) -> star_ops.Star:
@@ -73,9 +73,9 @@ class GoldStore:
         return self._read(rows[-1]) if rows else None
 
     def latest_source(self) -> str | None:
-        """The silver build that the newest star was made from."""
+        """What the newest star was made from, as given to ``build``."""
         rows = self.builds.rows()
-        return rows[-1].silver_build if rows else None
+        return rows[-1].source if rows else None
 
     def published(self) -> GoldBuild | None:
         """The newest build that passed every constraint, or None."""

@@ -131,5 +131,5 @@ class PublishedStar:
         if build is None:
             nothing = self.spark.createDataFrame([], silver_ops.SILVER_SCHEMA)
             return nothing.select(F.col("LoadId").alias("BuildId"), *STAR_ROW_COLUMNS)
-        source = next(r.silver_build for r in self.gold.builds.rows() if r.build_id == build.build_id)
+        source = next(r.source for r in self.gold.builds.rows() if r.build_id == build.build_id)
         return star_rows(build.star).select(F.lit(int(source)).cast("bigint").alias("BuildId"), "*")

@@ -20,16 +20,16 @@ class RepairedStar:
         self.gold = GoldStore(spark, self.root)
         self.quarantines = Manifest(spark, f"{self.root}/_manifests/quarantines", "build_id string, path string")
 
-    def build(self, silver: DataFrame, silver_build: str) -> GoldBuild:
-        """Settle and quarantine the rows of a silver build and publish their star; built once."""
-        if self.gold.latest_source() == silver_build:
+    def build(self, silver: DataFrame, source: str) -> GoldBuild:
+        """Settle and quarantine the rows of silver and publish their star; built once per ``source``, which names what silver holds."""
+        if self.gold.latest_source() == source:
             return self.gold.latest()
-        run = f"{self.root}/{silver_build}/{new_id()}"
+        run = f"{self.root}/rows/{new_id()}"
         repair.judged_rows(silver).write.parquet(f"{run}/judged")
         judged = self.spark.read.parquet(f"{run}/judged")
         repair.settled_rows(judged.where("Reason is null").drop("Reason")).write.parquet(f"{run}/settled")
         judged.where("Reason is not null").write.parquet(f"{run}/quarantine")
-        build = self.gold.build(self.spark.read.parquet(f"{run}/settled"), silver_build)
+        build = self.gold.build(self.spark.read.parquet(f"{run}/settled"), source)
         self.quarantines.commit([(build.build_id, f"{run}/quarantine")])
         return build
 

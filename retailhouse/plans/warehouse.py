@@ -123,10 +123,10 @@ class Warehouse:
             return None
         return self.spark.read.parquet(self.silver_path(latest.build_id))
 
-    def latest_silver(self) -> str | None:
-        """The id of the newest silver build."""
-        latest = self._latest(self.silver_builds)
-        return None if latest is None else latest.build_id
+    def silver_source(self, build_id: str | None = None) -> str:
+        """The newest load in a silver build (the newest build by default): builds with the same one hold the same rows."""
+        through = {r.build_id: r.through_load for r in self.silver_builds.rows()}
+        return f"through load {through[build_id or list(through)[-1]]}"
 
     def rebuild_silver(self, force: bool = False) -> str:
         """Overwrite silver in full (as a new build) when bronze has new loads."""
@@ -162,9 +162,10 @@ class Warehouse:
 
     def build_gold(self, silver_build: str, force: bool = False) -> GoldBuild:
         """The star of a silver build, checked and published only when valid; built once."""
-        if self.gold.latest_source() == silver_build and not force:
+        source = self.silver_source(silver_build)
+        if self.gold.latest_source() == source and not force:
             return self.gold.latest()
-        return self.gold.build(self.spark.read.parquet(self.silver_path(silver_build)), silver_build)
+        return self.gold.build(self.spark.read.parquet(self.silver_path(silver_build)), source)
 
     # --- end to end --------------------------------------------------------
 
