@@ -27,14 +27,17 @@ RADIUS = 15
 MOST_SENT = 500_000
 
 
-#: Characters of scripts that put no spaces between words.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+#: Chinese and Japanese characters, which no spaces part into words.
+_UNSPACED = r"[\u3040-\u30FF\u3400-\u9FFF]"
+_BETWEEN = r"[^\p{L}\p{N}]+"
 
 
 def normal_words(text: Column) -> Column:
     """Lower-case runs of letters and digits; in Chinese and Japanese, each character."""
-    between = rf"[^\p{{L}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), between), lambda w: w != "")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # looking around every character is slow, so only texts that need it are cut that way
+    parts = F.when(lower.rlike(_UNSPACED), F.split(lower, rf"{_BETWEEN}|(?<={_UNSPACED})|(?={_UNSPACED})")).otherwise(F.split(lower, _BETWEEN))
+    return F.filter(parts, lambda w: w != "")
 
 
 def _shingle_key(words: Column, at: Column) -> Column:
