@@ -1,27 +1,33 @@
 """Repeated lines across documents, also when they differ in a few characters.
 
 Lines are compared in a normal form: lower case, with everything but letters and
-digits as a single space. Lines that share a key are candidates, and their edit
-similarity decides. A line's keys are its GRAMS longest pairs of neighbouring words,
-which are rare in other lines and mostly outlive an edit elsewhere in the line. Short
-lines also have keys of a kind that no allowed edits can change all at once. One
-occurrence of each connected group is kept. All of it is DataFrame operations.
+digits as a single space. A line's SimHash consists of blocks. Each word, taken with
+the one after it, votes in one block only, which the word's hash names. An edit
+then changes few blocks and leaves the others as they were, so lines that have a block
+in common are candidates; those whose fingerprints are close are compared by edit
+similarity. Short lines have too few words for that, and have keys instead that no
+allowed edits can change all at once. One occurrence of each connected group is kept.
+All of it is DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailhouse.llm.links import similar_groups
 from retailhouse.llm.scratch import written
+from retailhouse.llm.simhash import near_bits, simhashes
 
 SIMILARITY = 0.9
-#: Keys of a line. Equal edits all over a line leave a seventh of the keys in common at similarity 0.9, and one typo most of them.
-GRAMS = 16
+#: Blocks of a line's fingerprint; twice as many from LONG_LINE words on, which may have more edits.
+BLOCKS = 8
+LONG_LINE = 48
+#: Similar lines differ in at most so many of the 64 bits that sum up their blocks; unrelated ones in about 28.
+RADIUS = 20
 #: Lines below this length are found whatever the edits.
 SHORT = 40
-#: Words of more characters than this on average, as in scripts without spaces, also count as their runs of so many characters.
+#: Lines whose words have more characters than this on average, as in scripts without spaces, are read by characters.
 LONG_WORD = 12
 #: Lines that share a key are apart if the logarithms of their lengths differ by this much.
 LENGTH_STEP = 0.4
@@ -31,15 +37,28 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def gram_keys(line: Column) -> Column:
-    """Hashes of the longest word pairs of a line, each with a range of lengths that holds the line's."""
-    words = F.split(line, " ")
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    runs = F.when(F.length(line) > LONG_WORD * F.size(words), F.regexp_extract_all(line, F.lit(f"(?=(.{{{LONG_WORD}}}))"), F.lit(1)))
-    grams = F.concat(pairs, F.coalesce(runs, F.array().cast("array<string>")))
-    ranked = F.transform(grams, lambda g: F.shiftleft((255 - F.least(F.length(g), F.lit(255))).cast("long"), 54).bitwiseOR(F.shiftrightunsigned(F.xxhash64(g), 10)))
-    longest = F.slice(F.sort_array(F.array_distinct(ranked)), 1, GRAMS)
-    return F.transform(longest, lambda g: F.xxhash64(g, F.floor(F.log(F.length(line)) / LENGTH_STEP + F.pmod(g, F.lit(97)) / 97)))
+def block_members(contents: DataFrame) -> DataFrame:
+    """(bucket, node, bits) of the SimHash blocks of lines (k1, k2, line), for those that several lines share.
+
+    ``contents`` comes grouped by (k1, k2), so the votes of a line's words are counted where the line is.
+    """
+    # characters stand for words in scripts that are written without spaces
+    words = F.split("line", " ")
+    words = F.when(F.length("line") > LONG_WORD * F.size(words), F.split("line", "")).otherwise(words)
+    line = contents.select("k1", "k2", F.log(F.length("line")).alias("length"), words.alias("words")).where("size(words) > 1")
+    count = F.size("words")
+    levels = F.array_distinct(F.array(*(F.when(n >= LONG_LINE, 2 * BLOCKS).otherwise(BLOCKS) for n in (count, count * 1.1 + 1))))
+    line = line.withColumn("blocks", F.explode(levels)).withColumn("i", F.explode(F.sequence(F.lit(0), count - 2)))
+    word, following = F.get("words", F.col("i")), F.get("words", F.col("i") + 1)
+    own = ["k1", "k2", "length", "blocks"]
+    votes = line.select(*own, F.pmod(F.xxhash64(word), F.col("blocks")).cast("int").alias("block"), F.xxhash64(word, following).alias("_hash"))
+    width = (64 / F.col("blocks")).cast("int")
+    part = F.call_function("shiftleft", F.col("bits").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1), width * F.col("block"))
+    lines = simhashes(votes, [*own, "block"]).groupBy(*own).agg(F.bit_or(part).alias("all_bits"), F.collect_list(F.struct("block", "bits")).alias("parts"))
+    keyed = lines.select(F.col("k1").alias("node"), F.col("all_bits").alias("bits"), "length", "blocks", F.explode("parts").alias("part"))
+    cell = F.floor(F.col("length") / LENGTH_STEP + F.pmod("part.bits", F.lit(97)) / 97)
+    keyed = keyed.select(F.xxhash64("part.block", "part.bits", "blocks", cell).alias("bucket"), "node", "bits")
+    return keyed.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("held > 1").drop("held")
 
 
 def segment_keys(line: Column, similarity: float) -> Column:
@@ -77,12 +96,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), normal_line)).alias("line_no", "line")).where("line <> ''")
-    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), F.concat(gram_keys(F.col("line")), segment_keys(F.col("line"), similarity)).alias("keys"))
-    seen = written(keyed, "lines")
+    lines = lines.select("doc_id", "line_no", "line", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"))
+    seen = written(lines.drop("line"), "lines")
     contents = written(
-        seen.groupBy("k1", "k2").agg(F.min("keys").alias("keys"), F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id()), "contents")
-    members = contents.select("node", F.lit(0).cast("long").alias("bits"), F.explode("keys").alias("bucket"))
+        seen.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("k1", "k2", F.col("k1").alias("node"), "first.*", "copies"), "contents")
+    once = lines.groupBy("k1", "k2").agg(F.first("line").alias("line"))
+    long_enough = F.length("line") >= SHORT
+    short = lines.where(F.length("line") * similarity < SHORT + 1).groupBy("k1", "k2").agg(F.first("line").alias("line"))
+    segments = short.select(F.explode(segment_keys(F.col("line"), similarity)).alias("bucket"), F.col("k1").alias("node"), F.lit(0).cast("long").alias("bits"))
+    members = written(block_members(once.where(long_enough)).unionAll(segments), "members")
 
     def profiled(nodes: DataFrame) -> DataFrame:
         at = contents.join(nodes, "node").groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
@@ -100,13 +123,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def similar_in_blocks(dealt: DataFrame) -> DataFrame:
         def partner(x: Column, y: Column) -> Column:
             apart = (F.col("i") == F.col("j")) | (x.part != y.part)
-            return (x.node < y.node) & (x.group != y.group) & apart & alike(x.profile, y.profile)
+            return (x.node < y.node) & (x.group != y.group) & apart & near_bits(x.bits, y.bits, RADIUS) & alike(x.profile, y.profile)
 
-        block = dealt.groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("node", "group", "part", "profile")).alias("all"))
+        block = dealt.groupBy("bucket", "i", "j").agg(F.collect_list(F.struct("node", "bits", "group", "part", "profile")).alias("all"))
         found = F.transform("all", lambda x: F.transform(F.filter("all", lambda y: partner(x, y)), lambda y: F.struct(x.node.alias("a"), y.node.alias("b"))))
         return block.select(F.inline(F.flatten(found))).distinct()
 
-    labels, _ = similar_groups(members, 0, profiled, similar, similar_in_blocks)
+    labels, _ = similar_groups(members, RADIUS, profiled, similar, similar_in_blocks)
     grouped = contents.join(labels, "node", "left").select("k1", "k2", "doc_id", "line_no", "copies", F.coalesce("group", "node").alias("group_id"))
     groups = grouped.groupBy("group_id").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "line_no")).alias("first")).where("copies > 1")
     repeated = written(grouped.select("k1", "k2", "group_id").join(groups, "group_id"), "repeated")

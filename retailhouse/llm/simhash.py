@@ -22,7 +22,11 @@ def with_simhash(rows: DataFrame, keys: list[str], words: str) -> DataFrame:
     Rows without words are left out. Lists of a million words or more, which the counters
     cannot hold, get a hash of what was counted: equal lists still have equal fingerprints.
     """
-    hashed = rows.select(*keys, F.explode(words).alias("_word")).select(*keys, F.xxhash64("_word").alias("_hash"))
+    return simhashes(rows.select(*keys, F.explode(words).alias("_word")).select(*keys, F.xxhash64("_word").alias("_hash")), keys)
+
+
+def simhashes(hashed: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, bits) for each distinct value of ``keys``, from rows with one word's 64-bit ``_hash`` each."""
     sums = (F.try_sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(_ONES))).alias(f"_c{i}") for i in range(_LANE))
     counts = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums)
     # with this added, a counter reaches the top bit of its lane if it is more than half of _n
