@@ -25,6 +25,8 @@ BLOCKS = 8
 LONG_LINE = 48
 #: Similar lines differ in at most so many of the 64 bits that sum up their blocks; unrelated ones in about 28.
 RADIUS = 20
+#: Lines are first compared allowing so many edits only.
+FEW_EDITS = 12
 #: Lines below this length are found whatever the edits.
 SHORT = 40
 #: Lines whose words have more characters than this on average, as in scripts without spaces, are read by characters.
@@ -48,9 +50,10 @@ def block_members(contents: DataFrame) -> DataFrame:
     line = contents.select("k1", "k2", F.log(F.length("line")).alias("length"), words.alias("words")).where("size(words) > 1")
     count = F.size("words")
     levels = F.array_distinct(F.array(*(F.when(n >= LONG_LINE, 2 * BLOCKS).otherwise(BLOCKS) for n in (count, count * 1.1 + 1))))
-    line = line.withColumn("blocks", F.explode(levels)).withColumn("i", F.explode(F.sequence(F.lit(0), count - 2)))
-    word, following = F.get("words", F.col("i")), F.get("words", F.col("i") + 1)
+    pairs = F.arrays_zip(F.slice("words", F.lit(1), count - 1).alias("word"), F.slice("words", F.lit(2), count - 1).alias("following"))
     own = ["k1", "k2", "length", "blocks"]
+    line = line.select("k1", "k2", "length", F.explode(levels).alias("blocks"), pairs.alias("pairs")).select(*own, F.inline("pairs").alias("word", "following"))
+    word, following = F.col("word"), F.col("following")
     votes = line.select(*own, F.pmod(F.xxhash64(word), F.col("blocks")).cast("int").alias("block"), F.xxhash64(word, following).alias("_hash"))
     width = (64 / F.col("blocks")).cast("int")
     part = F.call_function("shiftleft", F.col("bits").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1), width * F.col("block"))
@@ -102,10 +105,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         seen.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"))
         .select("k1", "k2", F.col("k1").alias("node"), "first.*", "copies"), "contents")
     once = lines.groupBy("k1", "k2").agg(F.first("line").alias("line"))
-    long_enough = F.length("line") >= SHORT
-    short = lines.where(F.length("line") * similarity < SHORT + 1).groupBy("k1", "k2").agg(F.first("line").alias("line"))
-    segments = short.select(F.explode(segment_keys(F.col("line"), similarity)).alias("bucket"), F.col("k1").alias("node"), F.lit(0).cast("long").alias("bits"))
-    members = written(block_members(once.where(long_enough)).unionAll(segments), "members")
+    segments = once.where(F.length("line") * similarity < SHORT + 1).select(F.explode(segment_keys(F.col("line"), similarity)).alias("bucket"), F.col("k1").alias("node"), F.lit(0).cast("long").alias("bits"))
+    members = written(block_members(once.where(F.length("line") >= SHORT)).unionAll(segments), "members")
 
     def profiled(nodes: DataFrame) -> DataFrame:
         at = contents.join(nodes, "node").groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
@@ -115,7 +116,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     def alike(x: Column, y: Column) -> Column:
         allowed = F.floor((1 - similarity) * F.greatest(F.length(x), F.length(y)) + 1e-9).cast("int")
-        return F.call_function("levenshtein", x, y, allowed) >= 0
+        # the cost grows with the edits allowed, and most similar lines have few
+        few = F.call_function("levenshtein", x, y, F.least(allowed, F.lit(FEW_EDITS))) >= 0
+        return few | ((allowed > FEW_EDITS) & (F.call_function("levenshtein", x, y, allowed) >= 0))
 
     def similar(pairs: DataFrame) -> DataFrame:
         return pairs.where(alike(F.col("a_profile"), F.col("b_profile"))).select("a", "b")
