@@ -518,6 +518,12 @@ def customer_first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFr
     return behaviour.customer_first_order_cohorts(st.fact_sales, st.dim_date)
 
 
+def active_customer_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar day, customers who bought within a year, and those won, won back and lost."""
+    st = _star(spark, source_dir)
+    return behaviour.active_customer_flow(st.fact_sales, st.dim_date)
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs that share orders, with their lift."""
     st = _star(spark, source_dir)

@@ -74,6 +74,29 @@ def customer_first_order_cohorts(fact: DataFrame, dates: DataFrame) -> DataFrame
         ratio(F.col("ActiveCustomers"), F.col("CohortCustomers")).alias("RetentionRate"), "TotalSales")
 
 
+def active_customer_flow(fact: DataFrame, dates: DataFrame, window: int = 365) -> DataFrame:
+    """Customers active on each calendar day, and how many were won, won back and lost on it.
+
+    A customer is active on a day that is one of the ``window`` days from an order on. Each
+    customer's order days become the few days on which that state changes, so customers are
+    never spread over the days in between; only the sums per day are added up in order.
+    """
+    days = fact.join(dates.select("DateKey", F.col("FullDate").alias("day")), "DateKey").where("day is not null").select("CustomerKey", "day").distinct()
+    each = Window.partitionBy("CustomerKey").orderBy("day")
+    visits = days.withColumn("before", F.lag("day").over(each)).withColumn("next", F.lead("day").over(each))
+    lapse = F.date_add("day", window)
+    won_back = F.date_diff("day", "before") > window
+    begun = visits.where(F.col("before").isNull() | won_back).select("day", F.col("before").isNull().cast("int").alias("new"), won_back.cast("int").alias("back"), F.lit(0).alias("lost"))
+    ended = visits.where(F.col("next").isNull() | (F.col("next") > lapse)).select(lapse.alias("day"), F.lit(0).alias("new"), F.lit(0).alias("back"), F.lit(1).alias("lost"))
+    changes = begun.unionByName(ended).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("new", "back", "lost")])
+    calendar = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    counts = calendar.join(changes, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("new", "back", "lost")])
+    active = F.sum(F.col("new") + F.col("back") - F.col("lost")).over(Window.orderBy("day"))
+    return counts.select(
+        F.col("day").alias("Day"), active.alias("ActiveCustomers"), F.col("new").alias("NewCustomers"),
+        F.col("back").alias("ReturningCustomers"), F.col("lost").alias("LostCustomers"))
+
+
 def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with how much more often they do than by chance.
 
