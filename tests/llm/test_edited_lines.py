@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from retailhouse.llm import fuzzy_lines
 
 
@@ -25,3 +27,23 @@ def test_edited_lines_of_all_lengths_are_found(spark):
     assert len(similar) > 200
     assert found <= similar
     assert len(found) >= 0.95 * len(similar)
+
+
+def test_long_lines_are_judged_by_their_edit_distance(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choice("etaoinshrdlué") for _ in range(rng.randint(2, 9))) for _ in range(400)]
+    rows = []
+    for n in range(240):
+        words = [rng.choice(vocabulary) for _ in range(rng.randint(25, 120))]
+        edited = list(words)
+        for at in rng.sample(range(len(words)), len(words) * (n % 24) // 100):
+            edited[at] = rng.choice(vocabulary)
+        start = n % 5
+        rows.append((" ".join(words), " ".join(edited[start:] + edited[:start] if n % 3 == 0 else edited)))
+    x, y = F.col("x"), F.col("y")
+    judged = spark.createDataFrame(rows, "x string, y string").select(
+        fuzzy_lines.alike(x, y, 0.9).alias("alike"), F.levenshtein(x, y).alias("edits"), F.greatest(F.length(x), F.length(y)).alias("length"),
+        fuzzy_lines.missing_pieces(x, y).alias("least"), fuzzy_lines.edits_between_anchors(x, y).alias("most")).collect()
+    assert all(r.least <= r.edits <= r.most for r in judged)
+    assert all(r.alike == (r.edits <= int(0.1 * r.length + 1e-9)) for r in judged)
+    assert 50 < sum(r.alike for r in judged) < 200
