@@ -131,13 +131,12 @@ def clean_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def canonical_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product id, the name on its most recent order."""
-    return silver_ops.canonical_product_names(clean_types(spark, source_dir))
+    return silver_ops.agreed_names(warehouse_tables(spark, source_dir).bronze)
 
 
 def flag_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed records with the canonical name and the two quality flags."""
-    typed = clean_types(spark, source_dir)
-    return silver_ops.flag_quality(typed, silver_ops.canonical_product_names(typed))
+    return silver_ops.flag_quality(clean_types(spark, source_dir), canonical_product_names(spark, source_dir))
 
 
 def silver_sales_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,22 +39,23 @@ def landed_records(new_lines: DataFrame, stored: DataFrame | None = None) -> Dat
     return landed.select(*BRONZE_COLUMNS).unionByName(unkeyed.select(*BRONZE_COLUMNS))
 
 
-def latest_records(bronze: DataFrame) -> DataFrame:
+def latest_records(bronze: DataFrame, fields: list[str] = BRONZE_COLUMNS) -> DataFrame:
     """Keep, per exact ``row_id`` text, the record with the greatest (load_id, line_no).
 
     Records whose row id is null or blank after trimming spaces are dropped.
     The pick is a max over a struct led by (load_id, line_no): an aggregate
     that combines partially on each task, so it needs no window buffer per
-    row id and stays cheap when one row id is very frequent.
+    row id and stays cheap when one row id is very frequent. Only ``fields`` are kept
+    and shuffled, besides row_id, load_id and line_no.
     """
-    others = [c for c in BRONZE_COLUMNS if c not in ("row_id", "load_id", "line_no")]
+    others = [c for c in fields if c not in ("row_id", "load_id", "line_no")]
     newest = F.max(F.struct("load_id", "line_no", *others)).alias("r")
     return (
         bronze.where(~is_blank(F.col("row_id")))
         .groupBy("row_id")
         .agg(newest)
         .select("row_id", "r.*")
-        .select(*BRONZE_COLUMNS)
+        .select(*[c for c in BRONZE_COLUMNS if c in ("row_id", "load_id", "line_no", *others)])
     )
 
 

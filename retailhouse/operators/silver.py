@@ -45,7 +45,7 @@ def clean_types(records: DataFrame) -> DataFrame:
     """Trim every field, turn blanks into null and cast to the silver types.
 
     One row per input record, keyed by (LoadId, LineNo). Values that do not
-    parse become null; nothing is dropped here.
+    parse become null; nothing is dropped here. Fields that ``records`` lacks are left out.
     """
     t = {name: trim_spaces(F.col(name)) for name in SILVER_NAMES}
     typed = {
@@ -65,10 +65,11 @@ def clean_types(records: DataFrame) -> DataFrame:
         "Region", "ProductID", "Category", "SubCategory", "ProductName",
         "Sales", "Quantity", "Discount", "Profit",
     ]
+    present = {SILVER_NAMES[c] for c in records.columns if c in SILVER_NAMES}
     return records.select(
         F.col("load_id").alias("LoadId"),
         F.col("line_no").alias("LineNo"),
-        *[typed[name].alias(name) for name in order],
+        *[typed[name].alias(name) for name in order if name in present],
     )
 
 
@@ -89,6 +90,11 @@ def canonical_product_names(typed: DataFrame) -> DataFrame:
     )
 
 
+def agreed_names(bronze: DataFrame) -> DataFrame:
+    """:func:`canonical_product_names` of the latest bronze records, shuffling only the fields that decide a name."""
+    return canonical_product_names(clean_types(latest_records(bronze, ["order_date", "product_id", "product_name"])))
+
+
 def _holds(condition):
     """A predicate that is false, never null, when its inputs are null."""
     return F.coalesce(condition, F.lit(False))
@@ -139,7 +145,7 @@ def silver_sales(bronze: DataFrame) -> DataFrame:
     same integer ('7' and '07') both stay.
     """
     typed = clean_types(latest_records(bronze))
-    flagged = flag_quality(typed, canonical_product_names(typed))
+    flagged = flag_quality(typed, agreed_names(bronze))
     return flagged.where(F.col("RowID").isNotNull())
 
 

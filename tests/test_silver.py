@@ -137,3 +137,16 @@ def test_dropped_records_reasons(spark):
     ]))
     got = {(r.line_no, r.Reason) for r in silver.silver_dropped_records(lines).collect()}
     assert got == {(1, "no row id"), (2, "row id not an integer"), (3, "superseded")}
+
+
+def test_names_are_agreed_from_the_naming_fields_alone(spark):
+    landed = bronze.landed_records(order_lines(spark, [
+        record(1, 1, row_id="1", product_name="Old"),
+        record(1, 2, row_id="1", order_date="1/2/2016", product_name="Corrected"),
+        record(1, 3, row_id="x", order_date="2/1/2016", product_id="P-2", product_name=" Lamp "),
+    ]))
+    names = {r.ProductID: r.CanonicalProductName for r in silver.agreed_names(landed).collect()}
+    assert names == {"P-1": "Corrected", "P-2": "Lamp"}
+    plan = silver.silver_sales(landed)._jdf.queryExecution().optimizedPlan().toString()
+    whole = [line for line in plan.splitlines() if "Aggregate [row_id" in line and "customer_name" in line]
+    assert len(whole) == 1, "whole records are shuffled once"
