@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.functions import trim_spaces
@@ -17,13 +17,20 @@ def field_values(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*keep, F.inline(F.array(*fields)))
 
 
+def record_digest() -> Column:
+    """SHA-256 of a record's 21 fields, equal only for records with the same ones; each field is led by its length."""
+    fields = (F.coalesce(F.concat(F.length(name).cast("string"), F.lit(":"), F.col(name)), F.lit("-")) for name in RAW_FIELDS)
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def column_profile(records: DataFrame) -> DataFrame:
     """Per raw field: nulls, blanks and distinct non-null values; plus a whole-record row.
 
     The fields are unpivoted into (ColumnName, value) pairs and counted per
     pair first, so a frequent value (a segment, a blank) is combined on each
     task before anything is shuffled. The whole-record row counts distinct
-    combinations of the 21 fields, with nulls equal to each other.
+    combinations of the 21 fields, with nulls equal to each other, by their digest:
+    a task then holds 32 bytes for each record and not all its text.
     """
     pairs = field_values(records)
     per_value = pairs.groupBy("ColumnName", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -37,7 +44,7 @@ def column_profile(records: DataFrame) -> DataFrame:
     all_null = F.lit(True)
     for name in RAW_FIELDS:
         all_null = all_null & F.col(name).isNull()
-    per_record = records.groupBy(*RAW_FIELDS).agg(
+    per_record = records.groupBy(record_digest()).agg(
         F.count(F.lit(1)).alias("n"), F.first(all_null).alias("all_null")
     )
     record_row = per_record.agg(

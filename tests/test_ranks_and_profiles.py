@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from retailhouse.operators import behaviour, bronze, kpis, silver, star
+from retailhouse.operators import behaviour, bronze, kpis, profile, silver, star
 from retailhouse.plans.profile_history import ProfileHistory
 from retailhouse.operators.ranking import with_ranks
 from retailhouse.schemas import RAW_FIELDS
@@ -71,3 +71,14 @@ def test_profiles_add_up_load_by_load(spark):
         assert (records, nulls, blanks) == (len(values), values.count(None), values.count(" ") + values.count(""))
         exact = len(set(values) - {None})
         assert abs(distinct - exact) <= 0.05 * exact
+
+
+def test_whole_records_are_told_apart_by_digest(spark):
+    lines = order_lines(spark, [
+        record(1, 1, city="ab", state="c"), record(1, 2, city="a", state="bc"), record(2, 1, city="ab", state="c"),
+        record(2, 2, city=None, state="c"), record(2, 3, city="", state="c"), record(2, 4, city="-", state="c"), record(3, 1, city=None, state="c"),
+        record(3, 2, **dict.fromkeys(RAW_FIELDS)),
+    ])
+    assert lines.select(profile.record_digest().alias("digest")).where("length(digest) = 32").distinct().count() == 6
+    whole = profile.column_profile(lines).where(F.col("ColumnName") == profile.RECORD_ROW).first()
+    assert (whole.Nulls, whole.Blanks, whole.DistinctValues) == (1, 0, 6)
