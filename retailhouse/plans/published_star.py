@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailhouse.functions import surrogate_key
 from retailhouse.operators import silver as silver_ops
-from retailhouse.operators.bronze import latest_records
+from retailhouse.operators.bronze import latest_records, repeated_ids
 from retailhouse.operators.star import STAR_ROW_COLUMNS, star_rows
 from retailhouse.plans.gold import GoldStore
 from retailhouse.plans.store import Manifest, new_id
@@ -103,7 +103,8 @@ class PublishedStar:
         """Typed rows of some loads. A row id text comes from one load only, so older records play no part."""
         batches = sorted({r.batch_id for r in self.warehouse.bronze_loads.rows() if r.load_id in set(loads)})
         bronze = self.spark.read.schema(BRONZE_SCHEMA).parquet(*[f"{self.root}/bronze/{b}" for b in batches])
-        return silver_ops.clean_types(latest_records(bronze.where(F.col("load_id") >= loads[0])))
+        new = bronze.where(F.col("load_id") >= loads[0])
+        return silver_ops.clean_types(latest_records(new, repeated=self.warehouse.keep(repeated_ids(new))))
 
     def _breaks(self, loads: list[int]) -> DataFrame:
         """First breaks among the keys of new loads, which are stored for later ones."""
@@ -122,7 +123,7 @@ class PublishedStar:
     def _build(self, load: int):
         bronze = self.warehouse.bronze().where(F.col("load_id") <= load)
         path = f"{self.root}/published_silver/{load:012d}-{new_id()}"
-        silver_ops.silver_sales(bronze).write.parquet(path)
+        silver_ops.silver_sales(bronze, keep=self.warehouse.keep).write.parquet(path)
         return self.gold.build(self.spark.read.parquet(path), str(load))
 
     def rows(self) -> DataFrame:
