@@ -103,7 +103,8 @@ def bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_latest_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last-loaded bronze record per exact row id text; records without a row id dropped."""
-    return bronze_ops.latest_records(warehouse_tables(spark, source_dir).bronze)
+    t = warehouse_tables(spark, source_dir)
+    return bronze_ops.latest_records(t.bronze, repeated=t.warehouse.keep(bronze_ops.repeated_ids(t.bronze)))
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,8 +126,7 @@ def ignored_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trimmed, typed latest records; values that do not parse are null."""
-    latest = bronze_ops.latest_records(warehouse_tables(spark, source_dir).bronze)
-    return silver_ops.clean_types(latest)
+    return silver_ops.clean_types(bronze_latest_records(spark, source_dir))
 
 
 def canonical_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +136,8 @@ def canonical_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed records with the canonical name and the two quality flags."""
-    return silver_ops.flag_quality(clean_types(spark, source_dir), canonical_product_names(spark, source_dir))
+    t = warehouse_tables(spark, source_dir)
+    return silver_ops.flagged_records(t.bronze, keep=t.warehouse.keep)
 
 
 def silver_sales_build(spark: SparkSession, source_dir: str) -> DataFrame:

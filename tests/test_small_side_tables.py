@@ -47,3 +47,10 @@ def test_a_build_joins_without_a_shuffle(spark):
     fact = star.fact_sales(rows, dims["dim_customer"], dims["dim_product"], keep)
     assert _joins_by_shuffle(fact) == 0
     assert_same_rows(fact.collect(), star.build_star(silver.silver_sales(landed)).fact_sales.collect())
+
+
+def test_flags_and_names_of_a_restated_table_need_no_shuffle_of_rows(spark):
+    flagged = silver.flagged_records(_lines(spark), keep=_keep())
+    assert _joins_by_shuffle(flagged) == 0
+    whole = silver.flag_quality(silver.clean_types(bronze.latest_records(_lines(spark))), silver.agreed_names(_lines(spark)))
+    assert_same_rows(flagged.collect(), whole.collect())
