@@ -495,8 +495,8 @@ def restated_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t = warehouse_tables(spark, source_dir)
     path = f"{t.warehouse.root}/restated_silver/{new_id()}"
-    silver_ops.silver_sales(tables.order_lines(spark, source_dir)).write.parquet(path)
-    restated = star_ops.build_star(spark.read.parquet(path))
+    silver_ops.silver_sales(tables.order_lines(spark, source_dir), keep=t.warehouse.keep).write.parquet(path)
+    restated = star_ops.build_star(spark.read.parquet(path), t.warehouse.keep)
     return load_history.restated_monthly_sales(
         kpis.monthly_sales_kpi(t.star.fact_sales, t.star.dim_date),
         kpis.monthly_sales_kpi(restated.fact_sales, restated.dim_date),
