@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailhouse.operators import repair
 from retailhouse.plans.gold import GoldBuild, GoldStore
-from retailhouse.plans.store import Manifest, new_id
+from retailhouse.plans.store import Manifest, new_id, side_tables
 
 
 class RepairedStar:
@@ -25,9 +25,10 @@ class RepairedStar:
         if self.gold.latest_source() == source:
             return self.gold.latest()
         run = f"{self.root}/rows/{new_id()}"
-        repair.judged_rows(silver).write.parquet(f"{run}/judged")
+        keep = side_tables(f"{run}/side_tables")
+        repair.judged_rows(silver, keep).write.parquet(f"{run}/judged")
         judged = self.spark.read.parquet(f"{run}/judged")
-        repair.settled_rows(judged.where("Reason is null").drop("Reason")).write.parquet(f"{run}/settled")
+        repair.settled_rows(judged.where("Reason is null").drop("Reason"), keep).write.parquet(f"{run}/settled")
         judged.where("Reason is not null").write.parquet(f"{run}/quarantine")
         build = self.gold.build(self.spark.read.parquet(f"{run}/settled"), source)
         self.quarantines.commit([(build.build_id, f"{run}/quarantine")])

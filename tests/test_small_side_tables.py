@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from retailhouse.operators import bronze, silver, star
+from retailhouse.operators import bronze, repair, silver, star
 from retailhouse.plans.store import side_tables
 from tests.compare import assert_same_rows
 from tests.records import order_lines, record
@@ -54,3 +54,13 @@ def test_flags_and_names_of_a_restated_table_need_no_shuffle_of_rows(spark):
     assert _joins_by_shuffle(flagged) == 0
     whole = silver.flag_quality(silver.clean_types(bronze.latest_records(_lines(spark))), silver.agreed_names(_lines(spark)))
     assert_same_rows(flagged.collect(), whole.collect())
+
+
+def test_repair_joins_without_a_shuffle(spark):
+    keep = _keep()
+    judged = repair.judged_rows(keep(silver.silver_sales(_lines(spark))), keep)
+    assert _joins_by_shuffle(judged) == 0
+    settled = repair.settled_rows(judged.where("Reason is null").drop("Reason"), keep)
+    assert _joins_by_shuffle(settled) == 0
+    # row 6 is the newest; its later copy has no segment
+    assert {(r.RowID, r.CustomerName, r.Segment) for r in settled.collect()} == {(n, "Sam Lee", None) for n in (1, 3, 4, 6)}
