@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from retailhouse.operators import bronze, repair, silver, star
+from retailhouse.plans.incremental import IncrementalSilver
 from retailhouse.plans.store import side_tables
 from tests.compare import assert_same_rows
 from tests.records import order_lines, record
@@ -64,3 +65,13 @@ def test_repair_joins_without_a_shuffle(spark):
     assert _joins_by_shuffle(settled) == 0
     # row 6 is the newest; its later copy has no segment
     assert {(r.RowID, r.CustomerName, r.Segment) for r in settled.collect()} == {(n, "Sam Lee", None) for n in (1, 3, 4, 6)}
+
+
+def test_incremental_silver_is_read_without_a_shuffle(spark):
+    lines = _lines(spark)
+    refresher = IncrementalSilver(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    refresher.refresh(lines.where("load_id = 1"))
+    refresher.refresh(lines)
+    current = refresher.silver()
+    assert "Exchange hashpartitioning" not in current._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(current.collect(), silver.silver_sales(bronze.landed_records(lines)).collect())
