@@ -7,7 +7,7 @@ import tempfile
 from retailhouse import jobs
 from retailhouse.operators import identity
 from retailhouse.plans.warehouse import Warehouse
-from retailhouse.streaming.bronze_stream import run_bronze_stream
+from retailhouse.streaming.bronze_stream import landing_stream, run_bronze_stream
 from tests.records import order_lines, record
 
 
@@ -16,6 +16,8 @@ def test_loads_of_several_files_are_applied_whole(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for load in (1, 2, 3):
         lines.where(lines.load_id == load).repartition(3).write.parquet(f"{folder}/landing/load-{load:03d}")
+    # a micro-batch only tells which loads have arrived
+    assert landing_stream(spark, f"{folder}/landing/*").columns == ["load_id"]
     bronze = run_bronze_stream(spark, f"{folder}/landing/*", f"{folder}/warehouse").bronze()
     batch = Warehouse(spark, f"{folder}/batch")
     batch.append_loads(lines)
