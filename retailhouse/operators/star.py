@@ -260,25 +260,30 @@ CONSTRAINTS = {
 
 
 def _constrained_values(table: str, rows: DataFrame) -> DataFrame:
-    """(TableName, ConstraintName, Value, IsTarget): what a table's rows hold for each constraint.
+    """(Number, Key, Text, IsTarget): what a table's rows hold for each constraint, numbered as declared.
 
+    Whole numbers stand in Key and other values in Text, as numbers take less room in a shuffle.
     A dimension key is also a target: a value that fact rows may refer to.
     """
     entries = []
+    types = dict(rows.dtypes)
 
-    def entry(owner: str, name: str, column: str, is_target: bool):
+    def entry(number: int, column: str, is_target: bool):
+        whole = types[column] in ("int", "bigint")
         return F.struct(
-            F.lit(owner).alias("TableName"), F.lit(name).alias("ConstraintName"),
-            F.col(column).cast("string").alias("Value"), F.lit(is_target).alias("IsTarget"),
+            F.lit(number).alias("Number"),
+            (F.col(column) if whole else F.lit(None)).cast("bigint").alias("Key"),
+            (F.lit(None) if whole else F.col(column)).cast("string").alias("Text"),
+            F.lit(is_target).alias("IsTarget"),
         )
 
-    for (owner, name), column in CONSTRAINTS.items():
+    for number, ((owner, name), column) in enumerate(CONSTRAINTS.items()):
         if owner == table:
-            value = entry(owner, name, column, False)
+            value = entry(number, column, False)
             # a present value can break neither of these
             entries.append(F.when(F.col(column).isNull(), value) if name.startswith("nn_") else value)
         elif name.startswith("fk_") and CONSTRAINTS.get((table, "pk_key")) == column:
-            entries.append(entry(owner, name, column, True))
+            entries.append(entry(number, column, True))
     return rows.select(F.inline(F.array_compact(F.array(*entries))))
 
 
@@ -291,14 +296,15 @@ def check_constraints(silver: DataFrame, star: Star) -> DataFrame:
     values = _constrained_values("silver_sales", silver)
     for name in Star._fields:
         values = values.unionByName(_constrained_values(name, getattr(star, name)))
-    per_value = values.groupBy("TableName", "ConstraintName", "Value").agg(
+    per_value = values.groupBy("Number", "Key", "Text").agg(
         F.count_if(~F.col("IsTarget")).alias("n"), F.count_if("IsTarget").alias("targets")
     )
-    refers = F.startswith(F.col("ConstraintName"), F.lit("fk_"))
-    missing = F.col("Value").isNull()
+    declared = [(number, *names) for number, names in enumerate(CONSTRAINTS)]
+    refers = F.col("Number").isin([number for number, _, name in declared if name.startswith("fk_")])
+    missing = F.col("Key").isNull() & F.col("Text").isNull()
     broken = F.when(refers, ~missing & (F.col("targets") == 0)).otherwise(missing | (F.col("n") > 1))
-    found = per_value.where(broken).groupBy("TableName", "ConstraintName").agg(F.sum("n").alias("Violations"))
-    declared = silver.sparkSession.createDataFrame(list(CONSTRAINTS), "TableName string, ConstraintName string")
-    return declared.join(found, ["TableName", "ConstraintName"], "left").select(
+    found = per_value.where(broken).groupBy("Number").agg(F.sum("n").alias("Violations"))
+    declared = silver.sparkSession.createDataFrame(declared, "Number int, TableName string, ConstraintName string")
+    return declared.join(found, "Number", "left").select(
         "TableName", "ConstraintName", F.coalesce("Violations", F.lit(0)).cast("bigint").alias("Violations")
     )

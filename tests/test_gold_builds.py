@@ -101,3 +101,16 @@ def test_partner_star_is_the_last_that_passes_in_sql(spark, data_dir, root):
         assert_same_rows([tuple(r)[1:] for r in rows], run(PUBLISHED_STAR_ROWS, max(passed)))
     if broken:
         assert run(violations, min(broken))[0][0] > 0
+
+
+def test_constraints_compare_whole_numbers_as_numbers(spark):
+    clean = silver.silver_sales(order_lines(spark, [record(1, 1), record(1, 2, row_id="01", customer_name="Other")]))
+    built = star.build_star(clean)
+    values = star._constrained_values("fact_sales", built.fact_sales)
+    assert dict(values.dtypes)["Key"] == "bigint"
+    broken = {(r.TableName, r.ConstraintName): r.Violations for r in star.check_constraints(clean, built).collect()}
+    assert len(broken) == len(star.CONSTRAINTS)
+    # both rows have the id 1, and each matches both rows of its customer
+    assert {k: n for k, n in broken.items() if n} == {
+        ("silver_sales", "pk_rowid"): 2, ("dim_customer", "uq_customerid"): 2, ("fact_sales", "pk_rowid"): 4
+    }
