@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailhouse.operators import star as star_ops
-from retailhouse.plans.store import Manifest, new_id, side_tables
+from retailhouse.plans.store import Manifest, new_id, side_tables, write_table
 from retailhouse.schemas import GOLD_TABLES
 
 
@@ -47,14 +47,14 @@ class GoldStore:
         base = f"{self.folder}/{build}"
 
         def written(name: str, table: DataFrame) -> DataFrame:
-            table.write.parquet(f"{base}/{name}")
+            write_table(table, f"{base}/{name}")
             return self.spark.read.schema(table.schema).parquet(f"{base}/{name}")
 
         dimensions = star_ops.dimensions(silver)
         with ThreadPoolExecutor(len(dimensions)) as pool:
             dimensions = dict(zip(dimensions, pool.map(written, dimensions, dimensions.values()), strict=True))
         fact = star_ops.fact_sales(silver, dimensions["dim_customer"], dimensions["dim_product"], side_tables(f"{base}/_variants"))
-        star = star_ops.Star(**dimensions, fact_sales=written("fact_sales", fact.sortWithinPartitions("DateKey")))
+        star = star_ops.Star(**dimensions, fact_sales=written("fact_sales", fact))
         star_ops.check_constraints(silver, star).coalesce(1).write.parquet(f"{base}/_checks")
         checks = self.spark.read.parquet(f"{base}/_checks")
         violations = int(checks.agg(F.sum("Violations")).first()[0])

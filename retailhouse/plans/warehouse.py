@@ -28,7 +28,7 @@ from retailhouse.operators import silver as silver_ops
 from retailhouse.operators import star as star_ops
 from retailhouse.operators.bronze import landed_records, repeated_ids
 from retailhouse.plans.gold import GoldBuild, GoldStore
-from retailhouse.plans.store import Manifest, new_id, side_tables
+from retailhouse.plans.store import Manifest, new_id, side_tables, write_table
 from retailhouse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 
@@ -99,7 +99,7 @@ class Warehouse:
         landed = landed_records(pending, self.bronze() if done else None, self.keep)
         batch = new_id()
         path = f"{self.root}/bronze/{batch}"
-        landed.sortWithinPartitions("load_id", "line_no").write.parquet(path)
+        write_table(landed, path)
         written = self.spark.read.schema(BRONZE_SCHEMA).parquet(path)
         appended = {
             r.load_id: r.n
@@ -140,7 +140,7 @@ class Warehouse:
         build = new_id()
         bronze = self.bronze()
         repeated = self.keep(repeated_ids(bronze))
-        silver_ops.silver_sales(bronze, repeated, self.keep).write.parquet(self.silver_path(build))
+        write_table(silver_ops.silver_sales(bronze, repeated, self.keep), self.silver_path(build))
         written = self.spark.read.parquet(self.silver_path(build))
         silver_ops.quality_report(written).write.parquet(f"{self.root}/silver_quality/{build}")
         silver_ops.silver_dropped_records(bronze, repeated).write.parquet(f"{self.root}/silver_quarantine/{build}")

@@ -105,3 +105,10 @@ def test_new_loads_show_up_and_a_new_session_resumes(spark):
     later.bronze().where("load_id = 2").write.parquet(f"{root}/bronze/{batch}")
     later.bronze_loads.commit([(2, batch, None, 2, 2), (3, batch, None, 0, 0)])
     assert Warehouse(spark, root).bronze().count() == 3
+
+
+def test_records_are_stored_in_the_order_they_come(spark):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    warehouse.append_loads(order_lines(spark, [record(1, n, row_id=str(n)) for n in (3, 1, 2)]).coalesce(1))
+    assert [r.line_no for r in warehouse.bronze().collect()] == [3, 1, 2]
+    assert all(name.endswith(".zstd.parquet") for name in warehouse.bronze().inputFiles())
