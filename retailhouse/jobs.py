@@ -15,8 +15,8 @@ from __future__ import annotations
 import hashlib
 import inspect
 import threading
-from functools import cache
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +36,18 @@ from retailhouse.plans.warehouse import GoldBuild, Warehouse, build_summary
 from retailhouse.sources import csv_files, tables
 
 
-class Tables(NamedTuple):
+@dataclass
+class Tables:
     warehouse: Warehouse
     bronze: DataFrame
     silver: DataFrame
-    gold: GoldBuild
+    silver_build: str
+
+    @cached_property
+    def gold(self) -> GoldBuild:
+        """The star of this silver, built by the first job that reads it: jobs over bronze and silver do without."""
+        with _gold_lock:
+            return self.warehouse.build_gold(self.silver_build)
 
     @property
     def star(self) -> star_ops.Star:
@@ -53,7 +60,7 @@ _RULES = (
     profile, profile_history, warehouse_plan, gold_plan, published_star, repaired_star,
 )
 
-_lock = threading.Lock()
+_lock, _gold_lock = threading.Lock(), threading.Lock()
 _built: dict[tuple[str, str], Tables] = {}
 
 
@@ -77,7 +84,7 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str) -> Tables:
-    """Bronze, silver and the latest gold build for a source folder.
+    """Bronze, silver and, once it is asked for, the gold build of a source folder.
 
     Tables that an earlier session left are taken up where it stopped, and loads that
     arrived since the last call are applied first.
@@ -88,8 +95,9 @@ def warehouse_tables(spark: SparkSession, source_dir: str) -> Tables:
         known = _built.get(key)
         if known is None or known.warehouse.has_newer_loads(lines):
             wh = known.warehouse if known else Warehouse(spark, warehouse_root(spark, source_dir))
-            gold = wh.run(lines)
-            _built[key] = Tables(wh, wh.bronze(), wh.silver(), gold)
+            wh.append_loads(lines)
+            silver_build = wh.rebuild_silver()
+            _built[key] = Tables(wh, wh.bronze(), wh.silver(), silver_build)
         return _built[key]
 
 

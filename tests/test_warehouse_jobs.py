@@ -107,6 +107,16 @@ def test_new_loads_show_up_and_a_new_session_resumes(spark):
     assert Warehouse(spark, root).bronze().count() == 3
 
 
+def test_jobs_over_silver_build_no_star(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    order_lines(spark, [record(1, 1), record(1, 2, row_id="2", city=None)]).write.parquet(f"{source}/order_lines.parquet")
+    assert [r.Reason for r in jobs.fact_join_losses(spark, source).collect()] == ["no location"]
+    gold = jobs.warehouse_tables(spark, source).warehouse.gold
+    assert gold.builds.rows() == []
+    assert jobs.fact_sales(spark, source).count() == 1 and jobs.dim_date(spark, source).count() == 1
+    assert len(gold.builds.rows()) == 1
+
+
 def test_records_are_stored_in_the_order_they_come(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     warehouse.append_loads(order_lines(spark, [record(1, n, row_id=str(n)) for n in (3, 1, 2)]).coalesce(1))
