@@ -104,7 +104,7 @@ class PublishedStar:
         batches = sorted({r.batch_id for r in self.warehouse.bronze_loads.rows() if r.load_id in set(loads)})
         bronze = self.spark.read.schema(BRONZE_SCHEMA).parquet(*[f"{self.root}/bronze/{b}" for b in batches])
         new = bronze.where(F.col("load_id") >= loads[0])
-        return silver_ops.clean_types(latest_records(new, repeated=self.warehouse.keep(repeated_ids(new))))
+        return silver_ops.clean_types(latest_records(new, repeated=self.warehouse.keep(repeated_ids(new, self.warehouse.keep))))
 
     def _breaks(self, loads: list[int]) -> DataFrame:
         """First breaks among the keys of new loads, which are stored for later ones."""

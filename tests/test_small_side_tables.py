@@ -57,6 +57,22 @@ def test_flags_and_names_of_a_restated_table_need_no_shuffle_of_rows(spark):
     assert_same_rows(flagged.collect(), whole.collect())
 
 
+def test_only_records_of_ids_in_question_are_sorted(spark):
+    counted, keep = [], _keep()
+
+    def noted(table):
+        counted.append(table)
+        return keep(table)
+
+    newest = bronze.repeated_ids(_lines(spark), noted).collect()
+    assert {(r.row_id, tuple(r.newest)) for r in newest} == {("1", (2, 1))}
+    typed = silver.clean_types(bronze.latest_records(keep(_lines(spark).where("row_id <> '1'"))))
+    names = silver.disputed_names(typed, noted).collect()
+    assert {tuple(r) for r in names} == {("P-1", None), ("P-2", "Lamp")}
+    assert len(counted) == 2
+    assert "SortAggregate" not in counted[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repair_joins_without_a_shuffle(spark):
     keep = _keep()
     judged = repair.judged_rows(keep(silver.silver_sales(_lines(spark))), keep)
